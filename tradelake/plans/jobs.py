@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelake.operators import dimensions, facts
+from tradelake.operators import catalog, dimensions, facets, facts
 from tradelake.sources import tables
 from tradelake.sources.tables import read_feeds, read_input
 
@@ -112,3 +112,93 @@ def flag_region_group(spark: SparkSession, folder: str) -> DataFrame:
 
 def economy_directory(spark: SparkSession, folder: str) -> DataFrame:
     return dimensions.economy_directory(project_economy_roles(spark, folder))
+
+
+def _trade(spark: SparkSession, folder: str) -> DataFrame:
+    f = read_feeds(spark, folder)
+    return facts.build_trade(f.merchandise, f.services)
+
+
+def _dims(spark: SparkSession, folder: str):
+    f = read_feeds(spark, folder)
+    return (
+        dimensions.build_economies(f.merchandise, f.services, _groups(spark, folder)),
+        dimensions.build_indicators(f.merchandise, f.services),
+        dimensions.build_products(f.merchandise, f.services),
+    )
+
+
+def partners_of(spark: SparkSession, folder: str) -> DataFrame:
+    return facets.partners_of(_trade(spark, folder))
+
+
+def indicators_of(spark: SparkSession, folder: str) -> DataFrame:
+    return facets.indicators_of(_trade(spark, folder))
+
+
+def products_of(spark: SparkSession, folder: str) -> DataFrame:
+    return facets.products_of(_trade(spark, folder))
+
+
+def products_of_indicator(spark: SparkSession, folder: str) -> DataFrame:
+    return facets.products_of_indicator(_trade(spark, folder))
+
+
+def reporters_of(spark: SparkSession, folder: str) -> DataFrame:
+    return facets.reporters_of(_trade(spark, folder))
+
+
+def year_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    return facets.year_bounds(_trade(spark, folder))
+
+
+def year_options(spark: SparkSession, folder: str, start: int | None = None, end: int | None = None) -> DataFrame:
+    return facets.year_options(spark, _trade(spark, folder), start, end)
+
+
+def fact_row_count(spark: SparkSession, folder: str) -> DataFrame:
+    return facets.fact_row_count(_trade(spark, folder))
+
+
+def filter_economy_type(spark: SparkSession, folder: str) -> DataFrame:
+    economies, _, _ = _dims(spark, folder)
+    return facets.filter_economy_type(economies)
+
+
+# Default selection of the reporter filter: ordinary economies trading with the world.
+DEFAULT_REPORTER_FILTER = {"kind": 0, "partner": "0"}
+
+
+def reporters_by_type(spark: SparkSession, folder: str, **selection) -> DataFrame:
+    p = {**DEFAULT_REPORTER_FILTER, **selection}
+    economies, _, _ = _dims(spark, folder)
+    return facets.reporters_by_type(economies, _trade(spark, folder), p["kind"], p["partner"])
+
+
+def lookup_labels(spark: SparkSession, folder: str) -> DataFrame:
+    economies, indicators, products = _dims(spark, folder)
+    return facets.lookup_labels(_trade(spark, folder), economies, indicators, products)
+
+
+def list_reporters(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.list_reporters(_dims(spark, folder)[0])
+
+
+def list_partners(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.list_partners(_dims(spark, folder)[0])
+
+
+def list_products(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.list_products(_dims(spark, folder)[2])
+
+
+def catalog_economies(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.catalog_economies(_dims(spark, folder)[0])
+
+
+def catalog_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.catalog_indicators(_dims(spark, folder)[1])
+
+
+def catalog_products(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.catalog_products(_dims(spark, folder)[2])
