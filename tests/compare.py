@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from collections import Counter
@@ -28,16 +29,21 @@ def duckdb_for(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, str) and v[:1] in "[{":
+        try:
+            return ("json", _norm(json.loads(v)))
+        except ValueError:
+            return v
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
         return round(v, 9) + 0.0
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict(recursive=False))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict(recursive=True))
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         return _norm(v.item())
     return v

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelake.operators import catalog, dimensions, facets, facts
+from tradelake.operators import catalog, dimensions, facets, facts, search
 from tradelake.sources import tables
 from tradelake.sources.tables import read_feeds, read_input
 
@@ -202,3 +202,55 @@ def catalog_indicators(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_products(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.catalog_products(_dims(spark, folder)[2])
+
+
+def _requests(spark: SparkSession, folder: str) -> DataFrame:
+    return read_input(spark, folder, tables.SEARCH_REQUESTS)
+
+
+def tokenize_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return search.tokenize_requests(_requests(spark, folder))
+
+
+def match_economy(spark: SparkSession, folder: str) -> DataFrame:
+    economies, _, _ = _dims(spark, folder)
+    return search.match_economy(tokenize_requests(spark, folder), economies)
+
+
+def match_indicator(spark: SparkSession, folder: str) -> DataFrame:
+    _, indicators, _ = _dims(spark, folder)
+    return search.match_indicator(tokenize_requests(spark, folder), indicators)
+
+
+def match_product(spark: SparkSession, folder: str) -> DataFrame:
+    _, _, products = _dims(spark, folder)
+    return search.match_product(tokenize_requests(spark, folder), products)
+
+
+def _resolved(spark: SparkSession, folder: str) -> DataFrame:
+    economies, indicators, products = _dims(spark, folder)
+    return search.resolve_requests(_requests(spark, folder), economies, indicators, products)
+
+
+def resolve_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return search.resolved_slots(_resolved(spark, folder))
+
+
+def request_year_range(spark: SparkSession, folder: str) -> DataFrame:
+    return search.request_year_range(_resolved(spark, folder))
+
+
+def complete_requests(spark: SparkSession, folder: str) -> DataFrame:
+    economies, indicators, products = _dims(spark, folder)
+    return search.complete_requests(_resolved(spark, folder), economies, indicators, products)
+
+
+def search_batch(spark: SparkSession, folder: str) -> DataFrame:
+    economies, indicators, products = _dims(spark, folder)
+    return search.search_batch(
+        _requests(spark, folder), _trade(spark, folder), economies, indicators, products
+    )
+
+
+def search_batch_json(spark: SparkSession, folder: str) -> DataFrame:
+    return search.as_json(search_batch(spark, folder))
