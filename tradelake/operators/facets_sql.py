@@ -85,3 +85,6 @@ LOOKUP_LABELS_SQL = with_trade(
       LEFT JOIN pl ON pl.code = c.code""",
     dims=True,
 )
+
+# Ordinary economies that report trade with the world.
+REPORTERS_BY_TYPE_SQL = reporters_by_type_sql(0, "0")

@@ -97,3 +97,6 @@ FILTER_SERVICE_SLICES_SQL = (
     + "WHERE IndicatorCode IN ('ITS_CS_AM5', 'ITS_CS_AM6', 'ITS_CS_AX5', 'ITS_CS_AX6') "
     "AND ProductClassificationCode IN ('BOP5', 'BOP6')"
 )
+
+# Exports of economy 4 to the world, all products, over the whole year span.
+TRADE_SERIES_SQL = trade_series_sql("ITS_MTV_AX", "4", "0", "TO", 1949, 2019)

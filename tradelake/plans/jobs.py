@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelake.operators import catalog, dimensions, facets, facts, search
+from tradelake.operators import catalog, dimensions, facets, facts, profiling, quality, search
 from tradelake.sources import tables
 from tradelake.sources.tables import read_feeds, read_input
 
@@ -254,3 +254,102 @@ def search_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_batch_json(spark: SparkSession, folder: str) -> DataFrame:
     return search.as_json(search_batch(spark, folder))
+
+
+def warehouse(spark: SparkSession, folder: str) -> quality.Warehouse:
+    """The four warehouse tables as built from the feeds (not stored)."""
+    economies, indicators, products = _dims(spark, folder)
+    return quality.Warehouse(indicators, products, economies, _trade(spark, folder))
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_unique(warehouse(spark, folder))
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_not_null(warehouse(spark, folder))
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_foreign_keys(warehouse(spark, folder))
+
+
+def check_domains(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_domains(warehouse(spark, folder))
+
+
+def cardinality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    f = read_feeds(spark, folder)
+    return profiling.cardinality_profile(f.merchandise, f.services)
+
+
+def approx_cardinality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    f = read_feeds(spark, folder)
+    return profiling.approx_cardinality_profile(f.merchandise, f.services)
+
+
+def iso_code_domain(spark: SparkSession, folder: str) -> DataFrame:
+    f = read_feeds(spark, folder)
+    return profiling.iso_code_domain(f.merchandise, f.services)
+
+
+def bilateral_total_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.bilateral_total_pairs(read_feeds(spark, folder).merchandise)
+
+
+def economy_code_count(spark: SparkSession, folder: str) -> DataFrame:
+    f = read_feeds(spark, folder)
+    return profiling.economy_code_count(f.merchandise, f.services)
+
+
+def partners_never_reporting(spark: SparkSession, folder: str, icode: str = "ITS_MTV_AX") -> DataFrame:
+    return profiling.partners_never_reporting(read_feeds(spark, folder).merchandise, icode)
+
+
+def service_only_reporters(spark: SparkSession, folder: str) -> DataFrame:
+    f = read_feeds(spark, folder)
+    return profiling.service_only_reporters(f.merchandise, f.services)
+
+
+def _registry(spark: SparkSession, folder: str) -> DataFrame:
+    return read_input(spark, folder, tables.REPORTER_REGISTRY)
+
+
+def unknown_reporter_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.unknown_reporter_codes(read_feeds(spark, folder).services, _registry(spark, folder))
+
+
+def feed_reconciliation_report(spark: SparkSession, folder: str) -> DataFrame:
+    f = read_feeds(spark, folder)
+    return profiling.feed_reconciliation_report(f.merchandise, f.services, _registry(spark, folder))
+
+
+def normalize_codes(spark: SparkSession, folder: str) -> DataFrame:
+    f = read_feeds(spark, folder)
+    return profiling.normalize_codes(f.merchandise, f.services)
+
+
+def parse_values(spark: SparkSession, folder: str) -> DataFrame:
+    f = read_feeds(spark, folder)
+    return profiling.parse_values(f.merchandise, f.services)
+
+
+# A value under study: a negative figure, as found among the dirty values.
+DEFAULT_OUTLIER_VALUE = -5
+
+
+def find_value_outliers(spark: SparkSession, folder: str, value: int = DEFAULT_OUTLIER_VALUE) -> DataFrame:
+    f = read_feeds(spark, folder)
+    return profiling.find_value_outliers(f.merchandise, f.services, value)
+
+
+def retype_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.retype_columns(read_feeds(spark, folder).merchandise)
+
+
+def scan_merchandise(spark: SparkSession, folder: str) -> DataFrame:
+    return read_feeds(spark, folder).merchandise
+
+
+def scan_services(spark: SparkSession, folder: str) -> DataFrame:
+    return read_feeds(spark, folder).services
