@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelake.sources.tables import materialize
+
 
 def display_key(col: str) -> list[Column]:
     return [F.lower(F.col(col)).asc_nulls_first(), F.col(col).asc_nulls_first()]
@@ -22,7 +24,7 @@ def display_key(col: str) -> list[Column]:
 
 def with_positions(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
     """Add a 1-based position in ``order`` (which must be a total order)."""
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    ordered = materialize(df.orderBy(*order))
     tagged = ordered.select(
         "*",
         F.spark_partition_id().alias("_part"),

@@ -185,9 +185,13 @@ def enrich(sliced: DataFrame) -> DataFrame:
     return divisors.select(*FACT_BASE_COLUMNS, growth.alias("growthrate"), share.alias("percentage"))
 
 
+SERIES_PREFIX = ("icode", "rcode", "pcode")
+
+
 def prepartition_series(sliced: DataFrame) -> DataFrame:
-    """Hash-partition on the shared window prefix so both windows reuse it."""
-    return sliced.repartition("icode", "slice_class", "rcode", "pcode")
+    """Hash-partition on (icode, rcode, pcode), a prefix shared by both
+    windows and by the fact key, so every later window reuses it."""
+    return sliced.repartition(*SERIES_PREFIX)
 
 
 def merchandise_trade(raw: DataFrame, rules=SLICE_RULES) -> DataFrame:

@@ -10,7 +10,8 @@ from __future__ import annotations
 from tradelake.functions.sql_fragments import RAW_CTES, sql_int, sql_measure, sql_norm, sql_ratio
 
 
-def _facts_body(select_where: str) -> str:
+def _facts_body(select_where: str, qualify: str | None = None) -> str:
+    kept = f" QUALIFY {qualify}" if qualify else ""
     return f"""
 WITH {RAW_CTES},
 pm AS (
@@ -26,7 +27,8 @@ ps AS (
          {sql_measure('Value')} AS tradevalue, ProductClassificationCode AS slice_class
   FROM rs WHERE IndicatorCode IN ('ITS_CS_AM5', 'ITS_CS_AM6', 'ITS_CS_AX5', 'ITS_CS_AX6')
     AND ProductClassificationCode IN ('BOP5', 'BOP6')),
-f AS (SELECT DISTINCT * FROM (SELECT * FROM pm UNION ALL SELECT * FROM ps)),
+f0 AS (SELECT DISTINCT * FROM (SELECT * FROM pm UNION ALL SELECT * FROM ps)),
+f AS (SELECT * FROM f0{kept}),
 g AS (
   SELECT *, CASE WHEN slice_class = 'BOP5' THEN 'S200' WHEN slice_class = 'BOP6' THEN 'S' ELSE 'TO' END AS total_code,
          CASE WHEN icode = 'ITS_MTV_AX' THEN 4 ELSE 5 END AS gd
@@ -100,3 +102,14 @@ FILTER_SERVICE_SLICES_SQL = (
 
 # Exports of economy 4 to the world, all products, over the whole year span.
 TRADE_SERIES_SQL = trade_series_sql("ITS_MTV_AX", "4", "0", "TO", 1949, 2019)
+
+_MISSING = " OR ".join(
+    f"{c} IS NULL"
+    for c in ("icode", "rcode", "pcode", "procode", "year", "frequency", "unitcode", "unit", "tradevalue")
+)
+
+# Loaded facts of a load that sets aside incomplete and conflicting rows.
+LOAD_WAREHOUSE_QUARANTINE_SQL = _facts_body(
+    "SELECT * FROM trade",
+    qualify=f"NOT ({_MISSING}) AND count(*) OVER (PARTITION BY icode, rcode, pcode, procode, year) = 1",
+)

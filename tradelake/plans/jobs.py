@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelake.operators import catalog, dimensions, facets, facts, profiling, quality, search
+from tradelake.plans import warehouse as warehouse_plan
 from tradelake.sources import tables
+from tradelake.streaming import search_stream
 from tradelake.sources.tables import read_feeds, read_input
 
 
@@ -353,3 +355,69 @@ def scan_merchandise(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_services(spark: SparkSession, folder: str) -> DataFrame:
     return read_feeds(spark, folder).services
+
+
+def _target(spark: SparkSession, name: str) -> str:
+    """The store a job writes to, below the shared checkpoint folder."""
+    return f"{tables.shared_dir(spark)}/tradelake/{name}"
+
+
+def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Load if every check passes; the violations found (empty when written)."""
+    f = read_feeds(spark, folder)
+    result = warehouse_plan.load_warehouse(
+        spark, f.merchandise, f.services, _groups(spark, folder), _target(spark, "warehouse")
+    )
+    return result.violations
+
+
+def load_warehouse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    f = read_feeds(spark, folder)
+    loaded, _ = warehouse_plan.load_warehouse_quarantine(
+        spark, f.merchandise, f.services, _groups(spark, folder), _target(spark, "warehouse_quarantine")
+    )
+    return loaded
+
+
+def write_clustered_trade(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse_plan.write_clustered_trade(spark, _trade(spark, folder), _target(spark, "clustered_trade"))
+
+
+def scan_table(spark: SparkSession, folder: str) -> DataFrame:
+    economies, _, _ = _dims(spark, folder)
+    return warehouse_plan.store_and_scan_economies(spark, economies, _target(spark, "economies"))
+
+
+def facet_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse_plan.facet_refresh(spark, _trade(spark, folder), _target(spark, "facets"))
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse_plan.write_quality_report(spark, warehouse(spark, folder), _target(spark, "quality"))
+
+
+def stream_search_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer the search log as a stream; the results table once it is drained."""
+    import hashlib
+
+    economies, indicators, products = _dims(spark, folder)
+    log_file = tables.table_path(folder, tables.SEARCH_REQUESTS)
+    schema = spark.read.parquet(log_file).schema
+    # A file stream source watches a folder or a glob; this glob names the
+    # one log file, and new files of the same name pattern join the stream.
+    requests_path = log_file[: -len(".parquet") - 1] + "[s].parquet"
+    run = hashlib.sha1(requests_path.encode()).hexdigest()[:16]
+    base = _target(spark, f"search_stream/{run}")
+    query = search_stream.start_search_stream(
+        spark,
+        requests_path,
+        schema,
+        _trade(spark, folder),
+        economies,
+        indicators,
+        products,
+        results_path=f"{base}/results",
+        checkpoint_path=f"{base}/checkpoint",
+    )
+    query.awaitTermination()
+    return search_stream.read_results(spark, f"{base}/results")

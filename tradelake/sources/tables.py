@@ -7,7 +7,6 @@ register of known reporters and the log of searches.
 
 from __future__ import annotations
 
-import os
 import uuid
 from dataclasses import dataclass
 
@@ -109,30 +108,36 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Stored tables, stream checkpoints and lineage cuts all live below it, so
-    every executor reads the same files whichever machine it runs on.
+    every executor reads the same files whichever machine it runs on. When
+    the setting is absent the SQL warehouse folder, which a cluster keeps on
+    shared storage, is used instead.
     """
-    jsc_dir = spark.sparkContext.getCheckpointDir()
-    if jsc_dir:
-        return jsc_dir.rstrip("/")
-    conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if conf_dir:
-        spark.sparkContext.setCheckpointDir(conf_dir)
-        return spark.sparkContext.getCheckpointDir().rstrip("/")
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if root:
+        root = root.rstrip("/")
+    elif current:
+        # Spark places checkpoints in a fresh sub-folder of the folder given.
+        root = current.rstrip("/").rsplit("/", 1)[0]
+    else:
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_tradelake"
+    if not current:
+        sc.setCheckpointDir(root)
+    return root
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute once into the shared checkpoint folder and cut the lineage.
+
+    The result survives the loss of any executor, and everything built on
+    it reads the stored rows instead of recomputing them.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def new_location(spark: SparkSession, kind: str) -> str:
     """A fresh folder below the shared folder, unique to this run."""
     return f"{shared_dir(spark)}/tradelake/{kind}/{uuid.uuid4().hex}"
 
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or "://" not in path
-
-
-def local_os_path(path: str) -> str:
-    return path[len("file:") :] if path.startswith("file:") else path
-
-
-def exists_local(path: str) -> bool:
-    return is_local_path(path) and os.path.exists(local_os_path(path))
