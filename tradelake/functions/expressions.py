@@ -6,7 +6,7 @@ whole-stage code generation; none of them calls back into Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters that count as outer blanks of a numeric field: the ASCII space,
@@ -46,9 +46,10 @@ def normalize_code(col: Column) -> Column:
     """Drop leading zeros of an all-digit code, keeping one zero for '000'.
 
     Codes with any non-digit character (``RG1``, ``004A``, blanks) are left
-    as they are, so the rule is idempotent.
+    as they are, so the rule is idempotent. Only codes starting with a zero
+    reach the regular expression.
     """
-    return F.regexp_replace(col, r"^0+(?=[0-9]+$)", "")
+    return F.when(col.startswith("0"), F.regexp_replace(col, r"^0+(?=[0-9]+$)", "")).otherwise(col)
 
 
 def parse_int(col: Column, data_type: str = "int") -> Column:
@@ -56,37 +57,34 @@ def parse_int(col: Column, data_type: str = "int") -> Column:
 
     Anything else, or a value outside ``data_type``, gives NULL.
     """
-    t = strip_chars(col, ASCII_BLANKS)
+    t = F.btrim(col, F.lit(ASCII_BLANKS))
     return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast(data_type))
 
 
-def parse_measure(col: Column) -> Column:
-    """Exact decimal text to a signed 64-bit integer, truncated toward zero.
+_PLAIN_NUMBER = r"^[+-]?[0-9]{1,18}(\.[0-9]*)?$"
 
-    Accepted after stripping outer ASCII blanks: an optional sign, digits with
-    at most one decimal point (at least one digit) and an optional exponent.
-    The point is shifted by the exponent on the digit string itself, so no
-    floating-point or fixed-scale rounding ever touches the value. Malformed
-    text and results beyond 64 bits give NULL.
+
+def _exact_measure(t: Column) -> Column:
+    """The general parse of stripped text: sign, digits, point and exponent.
+
+    The decimal point is shifted by the exponent on the digit string itself,
+    so no floating-point or fixed-scale rounding ever touches the value.
     """
-    t = strip_chars(col, ASCII_BLANKS)
     sign = F.regexp_extract(t, _NUMBER_PATTERN, 1)
     int_part = F.regexp_extract(t, _NUMBER_PATTERN, 2)
     frac_part = F.regexp_extract(t, _NUMBER_PATTERN, 3)
     exp_text = F.regexp_extract(t, _NUMBER_PATTERN, 4)
     digits = F.concat(int_part, frac_part)
-    significant = F.regexp_replace(digits, "^0+", "")
-    leading_zeros = F.length(digits) - F.length(significant)
-    exp_digits = F.regexp_replace(F.regexp_replace(exp_text, "^[+-]", ""), "^0+", "")
+    significant = F.ltrim(digits, F.lit("0"))
+    exp_digits = F.ltrim(F.regexp_replace(exp_text, "^[+-]", ""), F.lit("0"))
     exp_negative = exp_text.startswith("-")
-    # Exponents of more than nine digits cannot be held in an int; they
-    # either push every digit behind the point or far beyond 64 bits.
+    # Exponents of more than nine digits cannot be held in an int; they push
+    # every digit behind the point or far beyond 64 bits.
     exp_huge = F.length(exp_digits) > 9
-    exponent = F.coalesce(F.nullif(exp_digits, F.lit("")), F.lit("0")).cast("int")
+    exponent = F.coalesce(F.nullif(exp_digits, F.lit("")), F.lit("0")).try_cast("int")
     exponent = F.when(exp_negative, -exponent).otherwise(exponent)
-    point = F.length(int_part) - leading_zeros + exponent
-    integer_text = F.rpad(significant, F.greatest(point, F.lit(0)), "0")
-    magnitude = integer_text.cast("decimal(20,0)")
+    point = F.length(int_part) - (F.length(digits) - F.length(significant)) + exponent
+    magnitude = F.rpad(significant, F.greatest(point, F.lit(0)), "0").cast("decimal(20,0)")
     signed = F.when(sign == "-", -magnitude).otherwise(magnitude)
     return (
         F.when(~t.rlike(_NUMBER_SHAPE), F.lit(None).cast("bigint"))
@@ -99,24 +97,77 @@ def parse_measure(col: Column) -> Column:
     )
 
 
-def rounded_ratio(num: Column, den: Column, digits: int | Column) -> Column:
-    """``num / den`` rounded half away from zero to ``digits`` decimals.
+def with_measure(df: DataFrame, source: str, target: str) -> DataFrame:
+    """Add ``target``: the text of ``source`` as an exact signed 64-bit value.
+
+    Accepted after stripping outer ASCII blanks: an optional sign, digits with
+    at most one decimal point (at least one digit) and an optional exponent.
+    The value is truncated toward zero; malformed text and results beyond
+    64 bits give NULL.
+
+    Plain decimals of up to 18 integer digits, nearly every value, are read
+    by cutting at the point and casting; only the rest goes through the
+    general parse, evaluated lazily inside its branch of the CASE.
+    """
+    t = f"__{target}_text"
+    stripped = df.withColumn(t, F.btrim(F.col(source), F.lit(ASCII_BLANKS)))
+    text = F.col(t)
+    value = F.when(
+        text.rlike(_PLAIN_NUMBER), F.substring_index(text, ".", 1).try_cast("bigint")
+    ).otherwise(_exact_measure(text))
+    return stripped.withColumn(target, value).drop(t)
+
+
+def parse_measure(col: Column) -> Column:
+    """Column form of ``with_measure`` for a single expression."""
+    t = F.btrim(col, F.lit(ASCII_BLANKS))
+    return F.when(t.rlike(_PLAIN_NUMBER), F.substring_index(t, ".", 1).try_cast("bigint")).otherwise(
+        _exact_measure(t)
+    )
+
+
+# Below this magnitude a quotient is rounded in exact 64-bit arithmetic;
+# every intermediate stays under 2**53, so it is also exact as a double.
+_FAST_LIMIT = 10**10
+_FAST_MAX_DIGITS = 5
+
+
+def rounded_ratio(
+    num: Column, den: Column, digits: int | Column, subtract: Column | None = None
+) -> Column:
+    """``(num - subtract) / den`` rounded half away from zero to ``digits``.
 
-    The quotient is rounded exactly, in integer arithmetic on decimals:
-    ``floor((2|a|s + |b|) / 2|b|) / s`` with ``s = 10**digits``, then signed.
-    A NULL or zero divisor, or a NULL dividend, gives NULL.
+    The exact quotient is rounded, never an intermediate floating-point
+    value: ``floor((2|a|s + |b|) / 2|b|) / s`` with ``s = 10**digits``, then
+    signed. Values below 10**10 take a 64-bit integer path; larger ones use
+    38-digit decimals. A NULL or zero divisor, or a NULL dividend, gives NULL.
     """
-    a = num.cast("decimal(21,0)")
-    b = den.cast("decimal(21,0)")
-    if isinstance(digits, int):
-        scale = F.lit(10**digits).cast("decimal(7,0)")
-    else:
-        scale = F.pow(F.lit(10), digits).cast("decimal(7,0)")
-    n = F.abs(a) * F.lit(2).cast("decimal(1,0)") * scale + F.abs(b)
-    m = F.abs(b) * F.lit(2).cast("decimal(1,0)")
-    q = ((n - n % m) / m).cast("decimal(38,0)")
-    signed = F.when((a < 0) != (b < 0), -q).otherwise(q)
-    return F.when(b != 0, (signed / scale).cast("double"))
+    d = F.lit(digits) if isinstance(digits, int) else digits
+    small = (F.abs(num) < _FAST_LIMIT) & (F.abs(den) < _FAST_LIMIT) & (d <= _FAST_MAX_DIGITS)
+    if subtract is not None:
+        small = small & (F.abs(subtract) < _FAST_LIMIT)
+
+    # 64-bit path.
+    a = num.cast("bigint") if subtract is None else num.cast("bigint") - subtract.cast("bigint")
+    b = den.cast("bigint")
+    s = F.pow(F.lit(10), d).cast("bigint")
+    n = F.abs(a) * 2 * s + F.abs(b)
+    m = F.abs(b) * 2
+    q = (n - n % m) / m
+    fast = F.when((a < 0) != (b < 0), -q).otherwise(q) / s
+
+    # Decimal path.
+    da = num.cast("decimal(20,0)")
+    if subtract is not None:
+        da = da - subtract.cast("decimal(20,0)")
+    db = den.cast("decimal(21,0)")
+    ds = F.pow(F.lit(10), d).cast("decimal(7,0)")
+    dn = F.abs(da) * F.lit(2).cast("decimal(1,0)") * ds + F.abs(db)
+    dm = F.abs(db) * F.lit(2).cast("decimal(1,0)")
+    dq = ((dn - dn % dm) / dm).cast("decimal(38,0)")
+    slow = (F.when((da < 0) != (db < 0), -dq).otherwise(dq) / ds).cast("double")
+
+    return F.when(den != 0, F.when(small, fast).otherwise(slow))
 
 
 def fold_case(col: Column) -> Column:

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelake.functions.expressions import normalize_code, parse_int, parse_measure, rounded_ratio
+from tradelake.functions.expressions import normalize_code, parse_int, rounded_ratio, with_measure
 from tradelake.sources.tables import FACT_COLUMNS
 
 
@@ -97,11 +97,11 @@ def _project(raw: DataFrame, with_class: bool) -> DataFrame:
         F.col("Unit").alias("unit"),
         F.col("ValueFlagCode").alias("valueflagcode"),
         F.col("ValueFlag").alias("valueflag"),
-        parse_measure(F.col("Value")).alias("tradevalue"),
+        F.col("Value").alias("tradevalue"),
     ]
     if with_class:
         cols.append(F.col("ProductClassificationCode").alias("clcode"))
-    return raw.select(cols)
+    return with_measure(raw.select(cols), "tradevalue", "tradevalue")
 
 
 def project_merchandise(raw: DataFrame) -> DataFrame:
@@ -177,10 +177,9 @@ def enrich(sliced: DataFrame) -> DataFrame:
         F.when(year_known & (F.col("_prev_n") == 1), F.col("_prev_v")).alias("_p"),
         F.when(year_known & (F.col("_total_n") == 1), F.col("_total_v")).alias("_t"),
     )
-    # The change is taken in decimals: two 64-bit values may differ by more
-    # than 64 bits can hold.
-    change = F.col("tradevalue").cast("decimal(20,0)") - F.col("_p").cast("decimal(20,0)")
-    growth = rounded_ratio(change, F.col("_p"), F.col("growth_digits"))
+    growth = rounded_ratio(
+        F.col("tradevalue"), F.col("_p"), F.col("growth_digits"), subtract=F.col("_p")
+    )
     share = rounded_ratio(F.col("tradevalue"), F.col("_t"), F.col("share_digits"))
     return divisors.select(*FACT_BASE_COLUMNS, growth.alias("growthrate"), share.alias("percentage"))
 
@@ -237,5 +236,5 @@ def trade_series(
             & F.col("year").between(F.lit(syear), F.lit(eyear))
         )
         .select("year", "tradevalue", "percentage", "growthrate")
-        .orderBy("year", "tradevalue")
+        .orderBy(F.col("year").asc(), F.col("tradevalue").asc_nulls_last())
     )

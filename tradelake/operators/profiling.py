@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.functions.expressions import normalize_code, parse_int, parse_measure
+from tradelake.functions.expressions import normalize_code, parse_int, with_measure
 from tradelake.sources.feeds import MERCHANDISE, RAW_COLUMNS, SERVICES
 
 PRODUCT_TUPLE = ("ProductClassificationCode", "ProductClassification", "ProductCode", "Product")
@@ -184,9 +184,8 @@ def parse_values(merchandise: DataFrame, services: DataFrame) -> DataFrame:
     texts = merchandise.select(F.col("Value").alias("value_text")).unionByName(
         services.select(F.col("Value").alias("value_text"))
     )
-    return texts.where(F.col("value_text").isNotNull()).distinct().select(
-        "value_text", parse_measure(F.col("value_text")).alias("tradevalue")
-    )
+    distinct = texts.where(F.col("value_text").isNotNull()).distinct()
+    return with_measure(distinct, "value_text", "tradevalue")
 
 
 def find_value_outliers(merchandise: DataFrame, services: DataFrame, value: int) -> DataFrame:
@@ -194,8 +193,9 @@ def find_value_outliers(merchandise: DataFrame, services: DataFrame, value: int)
     cols = ["IndicatorCode", "ReporterCode", "Reporter", "PartnerCode", "Partner", "ProductCode", "Year", "Value"]
     parts = []
     for name, df in _feeds(merchandise, services):
+        parsed = with_measure(df.select(*cols), "Value", "_parsed")
         parts.append(
-            df.where(parse_measure(F.col("Value")) == F.lit(value).cast("bigint")).select(
+            parsed.where(F.col("_parsed") == F.lit(value).cast("bigint")).select(
                 F.lit(name).alias("feed"), *cols
             )
         )
@@ -204,6 +204,6 @@ def find_value_outliers(merchandise: DataFrame, services: DataFrame, value: int)
 
 def retype_columns(raw: DataFrame) -> DataFrame:
     """The raw feed with Year as int and Value as bigint, other text unchanged."""
-    return raw.withColumns(
-        {"Year": parse_int(F.col("Year")), "Value": parse_measure(F.col("Value"))}
-    ).select(*RAW_COLUMNS)
+    return with_measure(raw.withColumn("Year", parse_int(F.col("Year"))), "Value", "Value").select(
+        *RAW_COLUMNS
+    )

@@ -80,8 +80,31 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, keys: tuple[str, ...] | None = None) -> DataFrame:
+    """Give a scan at least one split per core before any per-row work.
+
+    A small table stored as one file with one row group is read by a single
+    task, leaving the other cores idle through parsing. When the scan has
+    fewer splits than the cluster's default parallelism it is spread by a
+    hash of ``keys`` (all columns by default): deterministic on retry, with
+    no sort that a round-robin spread would need, and naming only columns
+    that every reader needs keeps column pruning intact. A large input
+    already has many more splits than cores and is left as it is, so no
+    shuffle is added where the data is big.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        cols = keys or tuple(df.columns)
+        return df.repartition(cores, *[F.col(f"`{c}`") for c in cols])
+    return df
+
+
+# Columns that every use of a feed reads, and that spread its rows evenly.
+FEED_SPREAD_KEYS = ("ReporterCode", "PartnerCode", "ProductCode", "Year")
+
+
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    return spread(spark.read.parquet(table_path(folder, name)))
 
 
 @dataclass(frozen=True)
@@ -94,8 +117,8 @@ class Feeds:
 
 def read_feeds(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> Feeds:
     return Feeds(
-        feeds.scan_merchandise(spark, table_path(folder, MERCHANDISE_FEED), encoding),
-        feeds.scan_services(spark, table_path(folder, SERVICES_FEED), encoding),
+        spread(feeds.scan_merchandise(spark, table_path(folder, MERCHANDISE_FEED), encoding), FEED_SPREAD_KEYS),
+        spread(feeds.scan_services(spark, table_path(folder, SERVICES_FEED), encoding), FEED_SPREAD_KEYS),
     )
 
 
