@@ -31,10 +31,10 @@ def test_no_python_evaluation_in_any_query(spark, small_folder):
 def test_series_lookup_prunes_the_stored_layout(spark, small_folder, scratch_dir):
     trade = jobs.build_trade(spark, small_folder)
     stored = warehouse.write_clustered_trade(spark, trade, f"{scratch_dir}/plans_store")
-    lookup = facts.trade_series(stored, "ITS_MTV_AX", "4", "0", "TO", 1949, 2019)
+    lookup = facts.trade_series(stored, "ITS_MTV_AX", "5", "12", "TO", 1949, 2019)
     text = lookup._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(icode" in text and "ITS_MTV_AX" in text
-    assert "PushedFilters: [IsNotNull(rcode), IsNotNull(pcode)" in text or "EqualTo(rcode,4)" in text
+    assert "PushedFilters: [IsNotNull(rcode), IsNotNull(pcode)" in text or "EqualTo(rcode,5)" in text
     assert [f.name for f in stored.schema.fields] == [f.name for f in TRADE_SCHEMA.fields]
 
 

@@ -100,8 +100,8 @@ FILTER_SERVICE_SLICES_SQL = (
     "AND ProductClassificationCode IN ('BOP5', 'BOP6')"
 )
 
-# Exports of economy 4 to the world, all products, over the whole year span.
-TRADE_SERIES_SQL = trade_series_sql("ITS_MTV_AX", "4", "0", "TO", 1949, 2019)
+# All-products exports of economy 5 to economy 12 over the whole year span.
+TRADE_SERIES_SQL = trade_series_sql("ITS_MTV_AX", "5", "12", "TO", 1949, 2019)
 
 _MISSING = " OR ".join(
     f"{c} IS NULL"

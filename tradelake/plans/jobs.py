@@ -23,11 +23,12 @@ def _groups(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, tables.ECONOMY_GROUPS)
 
 
-# Default series for the flagship lookup: a reporter's exports to the world.
+# Default series for the flagship lookup: all-products exports of economy 5
+# to economy 12 over the whole year span.
 DEFAULT_SERIES = {
     "icode": "ITS_MTV_AX",
-    "rcode": "4",
-    "pcode": "0",
+    "rcode": "5",
+    "pcode": "12",
     "procode": "TO",
     "syear": 1949,
     "eyear": 2019,
