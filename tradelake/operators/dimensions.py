@@ -222,3 +222,69 @@ def economy_directory(roles: DataFrame) -> DataFrame:
             F.col("b.rank").cast("int").alias("source_rank"),
         )
     )
+
+
+SPELLING_KINDS = ("indicator", "product", REPORTER, PARTNER)
+
+
+def spellings(merchandise: DataFrame, services: DataFrame) -> DataFrame:
+    """Every distinct dimension spelling of both feeds, from one pass.
+
+    Each raw row yields four tagged tuples (its indicator, product, reporter
+    and partner attributes); one ``distinct``, combined map-side, reduces the
+    feeds to the few thousand spellings all dimensions are built from.
+    """
+
+    def tagged(raw: DataFrame) -> DataFrame:
+        def tup(kind, a, b, c, d=None):
+            return F.struct(
+                F.lit(kind).alias("kind"),
+                F.col(a).alias("a"),
+                F.col(b).alias("b"),
+                F.col(c).alias("c"),
+                (F.col(d) if d else F.lit(None).cast("string")).alias("d"),
+            )
+
+        return raw.select(
+            F.inline(
+                F.array(
+                    tup("indicator", "IndicatorCode", "IndicatorCategory", "Indicator"),
+                    tup("product", "ProductCode", "Product", "ProductClassificationCode", "ProductClassification"),
+                    tup(REPORTER, "ReporterCode", "Reporter", "ReporterISO3A"),
+                    tup(PARTNER, "PartnerCode", "Partner", "PartnerISO3A"),
+                )
+            )
+        )
+
+    return _per_feed(merchandise, services, tagged).select("feed", "kind", "a", "b", "c", "d").distinct()
+
+
+def dimensions_from_spellings(spelled: DataFrame, groups: DataFrame):
+    """(economies, indicators, products) from the spellings table."""
+    indicators = (
+        spelled.where(F.col("kind") == "indicator")
+        .select(F.col("a").alias("icode"), F.col("b").alias("category"), F.col("c").alias("indicator"))
+        .distinct()
+    )
+    products = (
+        spelled.where(F.col("kind") == "product")
+        .select(
+            F.col("a").alias("procode"),
+            F.col("b").alias("product"),
+            F.col("c").alias("classification_code"),
+            F.col("d").alias("classification"),
+        )
+        .distinct()
+    )
+    roles = spelled.where(F.col("kind").isin(REPORTER, PARTNER)).select(
+        "feed",
+        F.col("kind").alias("role"),
+        F.col("a").alias("ecode"),
+        F.col("b").alias("ename"),
+        F.col("c").alias("iso3a"),
+    )
+    merged = merge_economy_roles(dedup_economies_by_role(roles))
+    economies = flag_economies(merged, groups).select(
+        "ecode", "ename", "iso3a", "is_reporter", "is_partner", "is_region", "is_group"
+    )
+    return economies, indicators, products

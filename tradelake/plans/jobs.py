@@ -16,7 +16,7 @@ from tradelake.operators import catalog, dimensions, facets, facts, profiling, q
 from tradelake.plans import warehouse as warehouse_plan
 from tradelake.sources import tables
 from tradelake.streaming import search_stream
-from tradelake.sources.tables import read_feeds, read_input
+from tradelake.sources.tables import materialize, read_feeds, read_input
 
 
 def _groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,12 +123,14 @@ def _trade(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _dims(spark: SparkSession, folder: str):
+    """(economies, indicators, products) from one pass over the feeds.
+
+    The spellings are materialised once, so each dimension, however often
+    a plan uses it, reads a few thousand stored rows instead of the feeds.
+    """
     f = read_feeds(spark, folder)
-    return (
-        dimensions.build_economies(f.merchandise, f.services, _groups(spark, folder)),
-        dimensions.build_indicators(f.merchandise, f.services),
-        dimensions.build_products(f.merchandise, f.services),
-    )
+    spelled = materialize(dimensions.spellings(f.merchandise, f.services))
+    return dimensions.dimensions_from_spellings(spelled, _groups(spark, folder))
 
 
 def partners_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,8 +263,8 @@ def search_batch_json(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse(spark: SparkSession, folder: str) -> quality.Warehouse:
     """The four warehouse tables as built from the feeds (not stored)."""
-    economies, indicators, products = _dims(spark, folder)
-    return quality.Warehouse(indicators, products, economies, _trade(spark, folder))
+    f = read_feeds(spark, folder)
+    return warehouse_plan.build_warehouse(f.merchandise, f.services, _groups(spark, folder))
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:

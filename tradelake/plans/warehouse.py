@@ -26,12 +26,19 @@ REJECT_CONFLICT = "conflict"
 LOAD_REQUIRED = ("icode", "rcode", "pcode", "procode", "year", "frequency", "unitcode", "unit", "tradevalue")
 
 
+def build_dimensions(merchandise: DataFrame, services: DataFrame, groups: DataFrame):
+    """(economies, indicators, products) from one materialised pass over the feeds."""
+    spelled = materialize(dimensions.spellings(merchandise, services))
+    return dimensions.dimensions_from_spellings(spelled, groups)
+
+
 def build_warehouse(merchandise: DataFrame, services: DataFrame, groups: DataFrame) -> quality.Warehouse:
     """The four tables as built, not yet stored or checked."""
+    economies, indicators, products = build_dimensions(merchandise, services, groups)
     return quality.Warehouse(
-        indicators=dimensions.build_indicators(merchandise, services),
-        products=dimensions.build_products(merchandise, services),
-        economies=dimensions.build_economies(merchandise, services, groups),
+        indicators=indicators,
+        products=products,
+        economies=economies,
         trade=facts.build_trade(merchandise, services),
     )
 
@@ -99,12 +106,13 @@ def load_warehouse_quarantine(
     tagged = materialize(quarantine_facts(sliced))
     rejected = tagged.where(F.col("reason").isNotNull()).select(*facts.FACT_BASE_COLUMNS, "reason")
     loaded = facts.enrich(tagged.where(F.col("reason").isNull()).drop("reason"))
+    economies, indicators, products = build_dimensions(merchandise, services, groups)
     store = Store(spark, target)
     version = store.publish(
         {
-            "indicators": dimensions.build_indicators(merchandise, services),
-            "products": dimensions.build_products(merchandise, services),
-            "economies": dimensions.build_economies(merchandise, services, groups),
+            "indicators": indicators,
+            "products": products,
+            "economies": economies,
             "trade": loaded,
             "quarantine": rejected,
         },
