@@ -105,7 +105,7 @@ def load_warehouse_quarantine(
     # growth and share windows over the kept rows need no second shuffle.
     tagged = materialize(quarantine_facts(sliced))
     rejected = tagged.where(F.col("reason").isNotNull()).select(*facts.FACT_BASE_COLUMNS, "reason")
-    loaded = facts.enrich(tagged.where(F.col("reason").isNull()).drop("reason"))
+    loaded = materialize(facts.enrich(tagged.where(F.col("reason").isNull()).drop("reason")))
     economies, indicators, products = build_dimensions(merchandise, services, groups)
     store = Store(spark, target)
     version = store.publish(
@@ -124,7 +124,7 @@ def load_warehouse_quarantine(
 def write_clustered_trade(spark: SparkSession, trade: DataFrame, target: str) -> DataFrame:
     """Store the facts laid out for lookups and return them read back."""
     store = Store(spark, target)
-    version = store.publish({"trade": trade}, writers={"trade": write_clustered})
+    version = store.publish({"trade": materialize(trade)}, writers={"trade": write_clustered})
     return store.read("trade", TRADE_SCHEMA, version)
 
 
