@@ -169,7 +169,3 @@ def rounded_ratio(
 
     return F.when(den != 0, F.when(small, fast).otherwise(slow))
 
-
-def fold_case(col: Column) -> Column:
-    """Case-insensitive form of a text, for matching and display order."""
-    return F.lower(col)

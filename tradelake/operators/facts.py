@@ -53,7 +53,6 @@ SLICE_RULES = (
 )
 
 FACT_BASE_COLUMNS = FACT_COLUMNS[:11]
-KEY_COLUMNS = ("icode", "rcode", "pcode", "procode", "year")
 
 
 def rules_for(feed: str, rules=SLICE_RULES) -> tuple[SliceRule, ...]:

@@ -10,6 +10,8 @@ source.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelake.operators import catalog, dimensions, facets, facts, profiling, quality, search
@@ -210,7 +212,7 @@ def catalog_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _requests(spark: SparkSession, folder: str) -> DataFrame:
-    return read_input(spark, folder, tables.SEARCH_REQUESTS)
+    return tables.spread(read_input(spark, folder, tables.SEARCH_REQUESTS), ("request_id",))
 
 
 def tokenize_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -400,17 +402,19 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_search_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Answer the search log as a stream; the results table once it is drained."""
-    import hashlib
+    """Answer the search log as a stream; the results table once it is drained.
 
+    Each call is a new stream with its own results table and checkpoint; a
+    caller that restarts one stream passes the same locations to
+    ``search_stream.start_search_stream``.
+    """
     economies, indicators, products = _dims(spark, folder)
     log_file = tables.table_path(folder, tables.SEARCH_REQUESTS)
     schema = spark.read.parquet(log_file).schema
     # A file stream source watches a folder or a glob; this glob names the
     # one log file, and new files of the same name pattern join the stream.
     requests_path = log_file[: -len(".parquet") - 1] + "[s].parquet"
-    run = hashlib.sha1(requests_path.encode()).hexdigest()[:16]
-    base = _target(spark, f"search_stream/{run}")
+    base = _target(spark, f"search_stream/{uuid.uuid4().hex}")
     query = search_stream.start_search_stream(
         spark,
         requests_path,

@@ -109,6 +109,3 @@ def scan_services(spark: SparkSession, path: str, encoding: str = "UTF-8") -> Da
     """
     return select_raw(read_raw(spark, path, encoding))
 
-
-def tag_feed(df: DataFrame, feed: str) -> DataFrame:
-    return df.withColumn("feed", F.lit(feed))
