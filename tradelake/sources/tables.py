@@ -91,8 +91,14 @@ def spread(df: DataFrame, keys: tuple[str, ...] | None = None) -> DataFrame:
     already has many more splits than cores and is left as it is, so no
     shuffle is added where the data is big.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) leave the
+        # scan as it is.
+        return df
+    if splits < cores:
         cols = keys or tuple(df.columns)
         return df.repartition(cores, *[F.col(f"`{c}`") for c in cols])
     return df
@@ -134,8 +140,13 @@ def shared_dir(spark: SparkSession) -> str:
     the setting is absent the SQL warehouse folder, which a cluster keeps on
     shared storage, is used instead.
     """
-    sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Spark Connect: the server owns the checkpoint folder.
+        return (configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_tradelake").rstrip("/")
+    root = configured or sc.getConf().get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
     if root:
         root = root.rstrip("/")
