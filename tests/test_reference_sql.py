@@ -49,6 +49,7 @@ CASES = {
     "year_bounds": facets_sql.YEAR_BOUNDS_SQL,
     "year_options": facets_sql.YEAR_OPTIONS_SQL,
     "fact_row_count": facets_sql.FACT_ROW_COUNT_SQL,
+    "series_gaps": facets_sql.SERIES_GAPS_SQL,
     "reporters_by_type": facets_sql.REPORTERS_BY_TYPE_SQL,
     "lookup_labels": facets_sql.LOOKUP_LABELS_SQL,
     "check_unique": quality_sql.CHECK_UNIQUE_SQL,

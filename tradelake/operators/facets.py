@@ -182,3 +182,27 @@ def lookup_labels(
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def series_gaps(trade: DataFrame) -> DataFrame:
+    """Series with missing years between their first and last year.
+
+    A missing year leaves the next year without growth, so this is the list
+    to review before trusting a series' growth rates. One row per series
+    with at least one gap; ``missing`` is ascending. A series holds at most
+    one row per year and revision, so its year set is small.
+    """
+    years = trade.where(F.col("year").isNotNull()).select("icode", "rcode", "pcode", "procode", "year").distinct()
+    per_series = years.groupBy("icode", "rcode", "pcode", "procode").agg(
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.count(F.lit(1)).alias("_n"),
+        F.collect_list("year").alias("_years"),
+    )
+    gapped = per_series.where(F.col("last_year") - F.col("first_year") + 1 > F.col("_n"))
+    missing = F.array_sort(
+        F.array_except(F.sequence(F.col("first_year"), F.col("last_year")), F.col("_years"))
+    )
+    return gapped.select(
+        "icode", "rcode", "pcode", "procode", "first_year", "last_year", missing.alias("missing")
+    )

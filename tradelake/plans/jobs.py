@@ -163,6 +163,10 @@ def year_options(spark: SparkSession, folder: str, start: int | None = None, end
     return facets.year_options(spark, _trade(spark, folder), start, end)
 
 
+def series_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return facets.series_gaps(_trade(spark, folder))
+
+
 def fact_row_count(spark: SparkSession, folder: str) -> DataFrame:
     return facets.fact_row_count(_trade(spark, folder))
 
