@@ -101,11 +101,13 @@ def load_warehouse_quarantine(
     table as read back, and the version written.
     """
     sliced = facts.prepartition_series(facts.unenriched_facts(merchandise, services))
-    # The checkpoint keeps the (icode, rcode, pcode) partitioning, so the
-    # growth and share windows over the kept rows need no second shuffle.
     tagged = materialize(quarantine_facts(sliced))
     rejected = tagged.where(F.col("reason").isNotNull()).select(*facts.FACT_BASE_COLUMNS, "reason")
-    loaded = materialize(facts.enrich(tagged.where(F.col("reason").isNull()).drop("reason")))
+    # A checkpoint does not carry the partitioning forward, so the kept rows
+    # are hash-partitioned once more on the shared window prefix; both
+    # windows then reuse that single shuffle.
+    kept = facts.prepartition_series(tagged.where(F.col("reason").isNull()).drop("reason"))
+    loaded = materialize(facts.enrich(kept))
     economies, indicators, products = build_dimensions(merchandise, services, groups)
     store = Store(spark, target)
     version = store.publish(

@@ -64,13 +64,13 @@ def _decode_cp1252(col: Column) -> Column:
     return F.translate(col, src, dst)
 
 
-def _read_text_table(spark: SparkSession, path: str, encoding: str) -> DataFrame:
+def _read_text_table(spark: SparkSession, path: str, encoding: str, multiline: bool) -> DataFrame:
     enc = encoding.lower()
     cp1252 = enc in _CP1252_NAMES
     reader = (
         spark.read.option("header", True)
         .option("inferSchema", False)
-        .option("multiLine", True)
+        .option("multiLine", multiline)
         .option("escape", '"')
         .option("encoding", "ISO-8859-1" if cp1252 else encoding)
     )
@@ -80,11 +80,18 @@ def _read_text_table(spark: SparkSession, path: str, encoding: str) -> DataFrame
     return df
 
 
-def read_raw(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """Read a feed stored either as CSV text or as a Parquet table of strings."""
+def read_raw(
+    spark: SparkSession, path: str, encoding: str = "UTF-8", multiline: bool = True
+) -> DataFrame:
+    """Read a feed stored either as CSV text or as a Parquet table of strings.
+
+    ``multiline`` lets a quoted field hold line breaks. Such files cannot be
+    split between tasks, so a feed known to have none, delivered as very
+    large single files, reads faster with ``multiline=False``.
+    """
     lowered = path.lower().rstrip("/")
     if lowered.endswith(".csv") or lowered.endswith(".csv.gz") or lowered.endswith(".txt"):
-        return _read_text_table(spark, path, encoding)
+        return _read_text_table(spark, path, encoding, multiline)
     return spark.read.parquet(path)
 
 
@@ -96,16 +103,20 @@ def select_raw(df: DataFrame) -> DataFrame:
     return df.select([empty_to_null(F.col(c).cast("string")).alias(c) for c in RAW_COLUMNS])
 
 
-def scan_merchandise(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+def scan_merchandise(
+    spark: SparkSession, path: str, encoding: str = "UTF-8", multiline: bool = True
+) -> DataFrame:
     """The merchandise feed, twenty text columns bound by header name."""
-    return select_raw(read_raw(spark, path, encoding))
+    return select_raw(read_raw(spark, path, encoding, multiline))
 
 
-def scan_services(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+def scan_services(
+    spark: SparkSession, path: str, encoding: str = "UTF-8", multiline: bool = True
+) -> DataFrame:
     """The services feed; padded codes such as ``007`` keep their zeros.
 
     ``encoding`` names the character set of a text feed; ``cp1252`` is read
     as ISO-8859-1 and the 0x80-0x9F block is then mapped to cp1252.
     """
-    return select_raw(read_raw(spark, path, encoding))
+    return select_raw(read_raw(spark, path, encoding, multiline))
 
