@@ -147,3 +147,15 @@ def test_tokens_keep_empty_pieces_and_strip_unicode_space(requests):
     assert (8, 3, "") in got
     assert (13, 1, "0") in got and (13, 0, "4") in got
     assert [t for t in got if t[0] == 8][-1] == (8, 7, "sf")
+
+
+def test_measures_ignore_order_partitioning_and_repeats(spark, feeds, trade):
+    m, s = feeds
+    shuffled_m = m.unionByName(m).repartition(7).orderBy(F.rand(3))
+    shuffled_s = s.unionByName(s.limit(3)).repartition(5)
+    again = facts.build_trade(shuffled_m, shuffled_s)
+    cols = trade.columns
+    assert sorted(map(tuple, again.select(cols).collect()), key=repr) == sorted(
+        map(tuple, trade.collect()), key=repr
+    )
+    assert again.count() == trade.count() == len(golden.expected_facts())

@@ -41,3 +41,16 @@ def test_series_lookup_prunes_the_stored_layout(spark, small_folder, scratch_dir
 def test_raw_filters_reach_the_scan(spark, small_folder):
     plan = plan_text(jobs.trade_series(spark, small_folder))
     assert "PushedFilters" in plan and "IndicatorCode" in plan
+
+
+def test_quarantine_windows_share_one_shuffle(spark, small_folder):
+    from pyspark.sql import functions as F
+
+    from tradelake.plans.warehouse import quarantine_facts
+    from tradelake.sources.tables import materialize, read_feeds
+
+    f = read_feeds(spark, small_folder)
+    tagged = materialize(quarantine_facts(facts.prepartition_series(facts.unenriched_facts(f.merchandise, f.services))))
+    kept = facts.prepartition_series(tagged.where(F.col("reason").isNull()).drop("reason"))
+    plan = plan_text(facts.enrich(kept))
+    assert plan.count("Exchange") == 1, plan
