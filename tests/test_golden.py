@@ -81,7 +81,7 @@ REQUESTS = [
     (10, "ALP;ITS_MTV_AX;AG", ()),
     (11, "ALP;World", ()),
     (12, "ALP;World;ITS_MTV_AX", ()),
-    (13, "\t4 ; 0　; ITS_MTV_AX ;AG;2000;2001;1999", (None, None, None, None, None, None)),
+    (13, "\t4 ; 0\u3000; ITS_MTV_AX ;AG;2000;2001;1999", (None, None, None, None, None, None)),
 ]
 
 EXPECTED = {
