@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradelake.sources.tables import materialize
+
 # Key columns of each table; economies also has a unique name.
 UNIQUE_KEYS = (
     ("indicators", ("icode",)),
@@ -104,64 +106,83 @@ def check_unique(w: Warehouse, keys=UNIQUE_KEYS) -> DataFrame:
     return _union_all(parts)
 
 
-def check_not_null(w: Warehouse, required=REQUIRED_COLUMNS) -> DataFrame:
-    """NULL count of every required column, zeros included: one pass per table."""
-    parts = []
-    for table, cols in required.items():
-        counts = w.table(table).agg(
-            *[F.count_if(F.col(c).isNull()).alias(c) for c in cols]
-        )
-        stack = F.inline(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("nulls")) for c in cols])
+def _column_profile(w: Warehouse, table: str, required, widths, ranges) -> DataFrame:
+    rules = [(c, "null", F.col(c).isNull()) for c in required.get(table, ())]
+    for c, limit in widths.get(table, {}).items():
+        rules.append((c, "width", F.length(F.col(c)) > limit))
+    for c, (lo, hi) in ranges.get(table, {}).items():
+        rules.append((c, "range", (F.col(c) < F.lit(lo)) | (F.col(c) > F.lit(hi))))
+    counts = w.table(table).agg(
+        *[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"{c}__{rule}") for c, rule, cond in rules]
+    )
+    stack = F.inline(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(c).alias("column_name"), F.lit(rule).alias("rule"), F.col(f"{c}__{rule}").alias("n")
+                )
+                for c, rule, _ in rules
+            ]
         )
-        parts.append(counts.select(F.lit(table).alias("table_name"), stack))
-    return _union_all(parts)
+    )
+    return counts.select(F.lit(table).alias("table_name"), stack)
 
 
-def check_foreign_keys(w: Warehouse, references=FOREIGN_KEYS) -> DataFrame:
-    """Fact codes without a dimension row, with the number of facts using them."""
-    parts = []
-    for fact_col, table, dim_col in references:
-        used = (
-            w.trade.where(F.col(fact_col).isNotNull())
-            .groupBy(F.col(fact_col).alias("code"))
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
-        known = w.table(table).select(F.col(dim_col).alias("code")).distinct()
-        parts.append(
-            used.join(known, "code", "left_anti").select(
-                F.lit(fact_col).alias("column_name"), "code", "n"
-            )
-        )
-    return _union_all(parts)
+def column_profile(w: Warehouse, required=REQUIRED_COLUMNS, widths=WIDTHS, ranges=RANGES) -> DataFrame:
+    """NULL counts and width and range breaches of every table, one pass each.
 
+    One row per (table_name, column_name, rule), rule being ``null``,
+    ``width`` or ``range``, with n the number of rows concerned.
+    """
+    tables = sorted(set(required) | set(widths) | set(ranges))
+    return _union_all([_column_profile(w, t, required, widths, ranges) for t in tables])
 
-def check_domains(w: Warehouse, widths=WIDTHS, ranges=RANGES) -> DataFrame:
-    """Over-wide texts and out-of-range numbers, one pass per table."""
-    parts = []
-    for table in sorted(set(widths) | set(ranges)):
-        rules = []
-        for c, limit in widths.get(table, {}).items():
-            rules.append((c, "width", F.length(F.col(c)) > limit))
-        for c, (lo, hi) in ranges.get(table, {}).items():
-            rules.append((c, "range", (F.col(c) < F.lit(lo)) | (F.col(c) > F.lit(hi))))
-        counts = w.table(table).agg(
-            *[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"{c}__{rule}") for c, rule, cond in rules]
-        )
-        stack = F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        F.lit(rule).alias("rule"),
-                        F.col(f"{c}__{rule}").alias("n"),
-                    )
-                    for c, rule, _ in rules
-                ]
-            )
+
+def check_not_null(
+    w: Warehouse, required=REQUIRED_COLUMNS, profile: DataFrame | None = None
+) -> DataFrame:
+    """NULL count of every required column, zeros included."""
+    profile = profile if profile is not None else column_profile(w, required, {}, {})
+    return profile.where(F.col("rule") == "null").select(
+        "table_name", "column_name", F.col("n").alias("nulls")
+    )
+
+
+def check_domains(
+    w: Warehouse, widths=WIDTHS, ranges=RANGES, profile: DataFrame | None = None
+) -> DataFrame:
+    """Over-wide texts and out-of-range numbers; only rules with findings."""
+    profile = profile if profile is not None else column_profile(w, {}, widths, ranges)
+    return profile.where(F.col("rule").isin("width", "range") & (F.col("n") > 0)).select(
+        "table_name", "column_name", "rule", "n"
+    )
+
+
+def check_foreign_keys(w: Warehouse, references=FOREIGN_KEYS) -> DataFrame:
+    """Fact codes without a dimension row, with the number of facts using them.
+
+    One pass over the facts: each row yields one (column, code) pair per
+    reference, counted map-side, and the counts are anti-joined once with
+    the dimension keys tagged by the fact column they serve.
+    """
+    pairs = F.inline(
+        F.array(
+            *[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("code")) for c, _, _ in references]
         )
-        parts.append(counts.select(F.lit(table).alias("table_name"), stack).where(F.col("n") > 0))
-    return _union_all(parts)
+    )
+    used = (
+        w.trade.select(pairs)
+        .where(F.col("code").isNotNull())
+        .groupBy("column_name", "code")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    known = _union_all(
+        [
+            w.table(table).select(F.lit(fact_col).alias("column_name"), F.col(dim_col).alias("code"))
+            for fact_col, table, dim_col in references
+        ]
+    ).distinct()
+    return used.join(known, ["column_name", "code"], "left_anti").select("column_name", "code", "n")
 
 
 def quality_report(w: Warehouse) -> DataFrame:
@@ -172,7 +193,10 @@ def quality_report(w: Warehouse) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
         .select(F.lit("unique").alias("check"), "table_name", F.col("key_columns").alias("column_name"), "n")
     )
-    not_null = check_not_null(w).where(F.col("nulls") > 0).select(
+    # One pass per table for NULLs and domains; the profile is a few dozen
+    # rows, materialised so both findings read it rather than the tables.
+    profile = materialize(column_profile(w))
+    not_null = check_not_null(w, profile=profile).where(F.col("nulls") > 0).select(
         F.lit("not_null").alias("check"), "table_name", "column_name", F.col("nulls").alias("n")
     )
     refs = (
@@ -181,7 +205,9 @@ def quality_report(w: Warehouse) -> DataFrame:
         .agg(F.sum("n").alias("n"))
         .select(F.lit("foreign_key").alias("check"), F.lit("trade").alias("table_name"), "column_name", "n")
     )
-    domains = check_domains(w).select(F.col("rule").alias("check"), "table_name", "column_name", "n")
+    domains = check_domains(w, profile=profile).select(
+        F.col("rule").alias("check"), "table_name", "column_name", "n"
+    )
     return _union_all([unique, not_null, refs, domains]).select(
         "check", "table_name", "column_name", F.col("n").cast("bigint").alias("n")
     )
