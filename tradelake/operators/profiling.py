@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.expressions import normalize_code, parse_int, with_measure
 from tradelake.sources.feeds import MERCHANDISE, RAW_COLUMNS, SERVICES
+from tradelake.sources.tables import materialize
 
 PRODUCT_TUPLE = ("ProductClassificationCode", "ProductClassification", "ProductCode", "Product")
 
@@ -145,27 +146,112 @@ def repeated_rows(raw: DataFrame) -> DataFrame:
     return raw.agg((F.count(F.lit(1)) - F.count_distinct(F.struct(*RAW_COLUMNS))).alias("value"))
 
 
+def _reconciliation_tuples(merchandise: DataFrame, services: DataFrame, icode: str) -> DataFrame:
+    """The few distinct names and codes the reconciliation measures need.
+
+    Each raw row yields a handful of tagged (tag, a, b) tuples; one
+    ``distinct``, combined map-side, reduces both feeds to a small table.
+    """
+    in_icode = F.col("IndicatorCode") == F.lit(icode)
+    bilateral = (F.col("ProductCode") == "TO") & ~F.col("Partner").eqNullSafe(F.lit("World"))
+
+    def tup(tag: str, cond, a, b=None):
+        return F.struct(
+            F.when(cond, F.lit(tag)).alias("tag"),
+            a.alias("a"),
+            (b if b is not None else F.lit(None).cast("string")).alias("b"),
+        )
+
+    def tagged(raw: DataFrame, feed: str, items) -> DataFrame:
+        return (
+            raw.select(F.lit(feed).alias("feed"), F.inline(F.array(*items)))
+            .where(F.col("tag").isNotNull())
+        )
+
+    common = [
+        tup("reporter", F.lit(True), F.col("Reporter")),
+        tup("code_in_icode", in_icode, F.col("ReporterCode")),
+        tup("code_in_icode", in_icode, F.col("PartnerCode")),
+    ]
+    m = tagged(
+        merchandise,
+        MERCHANDISE,
+        common
+        + [
+            tup("partner_in_icode", in_icode, F.col("Partner")),
+            tup("reporter_in_icode", in_icode, F.col("Reporter")),
+            tup("bilateral_pair", bilateral, F.col("Reporter"), F.col("Partner")),
+        ],
+    )
+    s = tagged(services, SERVICES, common + [tup("reporter_code", F.lit(True), F.col("ReporterCode"))])
+    return m.unionByName(s).distinct()
+
+
 def feed_reconciliation_report(
-    merchandise: DataFrame, services: DataFrame, registry: DataFrame
+    merchandise: DataFrame, services: DataFrame, registry: DataFrame, icode: str = "ITS_MTV_AX"
 ) -> DataFrame:
-    """One (measure, value) row per disagreement measure between the sources."""
+    """One (measure, value) row per disagreement measure between the sources.
+
+    Two passes per feed: one counts rows and distinct rows, the other
+    collects the tagged names and codes every other measure is computed
+    from, materialised once.
+    """
     def measure(name: str, df: DataFrame) -> DataFrame:
         return df.select(F.lit(name).alias("measure"), F.col("value").cast("bigint").alias("value"))
 
     def count_of(df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("value"))
 
-    ax_codes = economy_code_count(merchandise, services).where(F.col("icode") == "ITS_MTV_AX")
+    tuples = materialize(_reconciliation_tuples(merchandise, services, icode))
+
+    def names(feed: str, tag: str) -> DataFrame:
+        return (
+            tuples.where((F.col("feed") == feed) & (F.col("tag") == tag) & F.col("a").isNotNull())
+            .select(F.col("a").alias("name"))
+            .distinct()
+        )
+
+    service_only = names(SERVICES, "reporter").join(names(MERCHANDISE, "reporter"), "name", "left_anti")
+    never_reporting = names(MERCHANDISE, "partner_in_icode").join(
+        names(MERCHANDISE, "reporter_in_icode"), "name", "left_anti"
+    )
+    pairs = tuples.where((F.col("feed") == MERCHANDISE) & (F.col("tag") == "bilateral_pair"))
+    codes_in_icode = (
+        tuples.where((F.col("tag") == "code_in_icode") & F.col("a").isNotNull()).select("a").distinct()
+    )
+    numeric = (
+        tuples.where((F.col("feed") == SERVICES) & (F.col("tag") == "reporter_code"))
+        .select(parse_int(F.col("a"), "decimal(38,0)").cast("string").alias("code"))
+        .where(F.col("code").isNotNull())
+        .distinct()
+    )
+    known = registry.select(F.col("ecode").cast("string").alias("code")).where(F.col("code").isNotNull())
+    unknown = numeric.join(known, "code", "left_anti")
+
+    def rows_and_repeats(raw: DataFrame, feed: str) -> list[DataFrame]:
+        both = materialize(
+            raw.agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.count_distinct(F.struct(*RAW_COLUMNS)).alias("distinct_rows"),
+            )
+        )
+        return [
+            measure(f"{feed}_rows", both.select(F.col("rows").alias("value"))),
+            measure(f"{feed}_repeated_rows", both.select((F.col("rows") - F.col("distinct_rows")).alias("value"))),
+        ]
+
+    m_counts = rows_and_repeats(merchandise, MERCHANDISE)
+    s_counts = rows_and_repeats(services, SERVICES)
     parts = [
-        measure("merchandise_rows", count_of(merchandise)),
-        measure("services_rows", count_of(services)),
-        measure("service_only_reporters", count_of(service_only_reporters(merchandise, services))),
-        measure("unknown_reporter_codes", count_of(unknown_reporter_codes(services, registry))),
-        measure("partners_never_reporting", count_of(partners_never_reporting(merchandise, "ITS_MTV_AX"))),
-        measure("bilateral_total_pairs", count_of(bilateral_total_pairs(merchandise))),
-        measure("economy_codes_ax", ax_codes.agg(F.coalesce(F.sum("n_codes"), F.lit(0)).alias("value"))),
-        measure("merchandise_repeated_rows", repeated_rows(merchandise)),
-        measure("services_repeated_rows", repeated_rows(services)),
+        m_counts[0],
+        s_counts[0],
+        measure("service_only_reporters", count_of(service_only)),
+        measure("unknown_reporter_codes", count_of(unknown)),
+        measure("partners_never_reporting", count_of(never_reporting)),
+        measure("bilateral_total_pairs", count_of(pairs)),
+        measure("economy_codes_ax", count_of(codes_in_icode)),
+        m_counts[1],
+        s_counts[1],
     ]
     return _union_all(parts)
 
