@@ -228,20 +228,24 @@ def feed_reconciliation_report(
     known = registry.select(F.col("ecode").cast("string").alias("code")).where(F.col("code").isNotNull())
     unknown = numeric.join(known, "code", "left_anti")
 
-    def rows_and_repeats(raw: DataFrame, feed: str) -> list[DataFrame]:
-        both = materialize(
-            raw.agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.count_distinct(F.struct(*RAW_COLUMNS)).alias("distinct_rows"),
-            )
-        )
+    def counted(raw: DataFrame, feed: str) -> DataFrame:
+        return raw.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct(F.struct(*RAW_COLUMNS)).alias("distinct_rows"),
+        ).select(F.lit(feed).alias("feed"), "rows", "distinct_rows")
+
+    # Two global aggregates, one row each, computed in one job.
+    counts = materialize(counted(merchandise, MERCHANDISE).unionByName(counted(services, SERVICES)))
+
+    def rows_and_repeats(feed: str) -> list[DataFrame]:
+        mine = counts.where(F.col("feed") == feed)
         return [
-            measure(f"{feed}_rows", both.select(F.col("rows").alias("value"))),
-            measure(f"{feed}_repeated_rows", both.select((F.col("rows") - F.col("distinct_rows")).alias("value"))),
+            measure(f"{feed}_rows", mine.select(F.col("rows").alias("value"))),
+            measure(f"{feed}_repeated_rows", mine.select((F.col("rows") - F.col("distinct_rows")).alias("value"))),
         ]
 
-    m_counts = rows_and_repeats(merchandise, MERCHANDISE)
-    s_counts = rows_and_repeats(services, SERVICES)
+    m_counts = rows_and_repeats(MERCHANDISE)
+    s_counts = rows_and_repeats(SERVICES)
     parts = [
         m_counts[0],
         s_counts[0],
