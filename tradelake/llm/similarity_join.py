@@ -210,8 +210,9 @@ def link_documents(sets: DataFrame) -> DataFrame:
     )
     met = stored(postings.join(buckets.where("n > 1"), "element"), "postings")
 
-    # Everybody against the bucket's most typical document, and a group's members against its own.
-    hubs = met.select("group", F.col("hub.doc").alias("b")).unionByName(groups.select("group", F.col("center.doc").alias("b"))).distinct()
+    # Everybody against the most typical document of all its buckets, and a group's members against their own.
+    typical = F.max_by("hub.doc", F.struct(F.col("hub.shared") / F.col("hub.size"), -F.col("hub.doc")))
+    hubs = met.groupBy("group").agg(typical.alias("b")).unionByName(groups.select("group", F.col("center.doc").alias("b"))).distinct()
     pairs = members.select("group", F.col("doc").alias("a")).join(hubs, "group").where("a != b").select("a", "b").distinct()
     links = stored(verify(pairs, sets), "hub-links")
     labels = connected_components(links)
@@ -219,22 +220,24 @@ def link_documents(sets: DataFrame) -> DataFrame:
     # The rest: pairs in a bucket that may be linked but lie in different components.
     placed = members.join(labels.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     open_buckets = met.select("element", "group", "least")
-    entries = placed.join(open_buckets, "group").select("element", "least", "doc", "size", "shared", "component")
+    entries = placed.join(open_buckets, "group").select("element", "least", "doc", "size", "shared", "component", "prefix")
     low = F.greatest(F.col("least"), F.ceil(F.col("size") * 0.8))
     entries = stored(entries.where(can_link(F.col("size"), F.col("shared"), low)).drop("least"), "open-postings")
     parts = entries.groupBy("element", "component").agg(F.count("*").alias("n"))
     largest = parts.groupBy("element").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("parts"))
     mixed = largest.where("parts > 1").drop("parts")
     left = entries.join(mixed, "element").where("component != largest")
-    other = entries.toDF("element", "b", "size_b", "shared_b", "component_b")
+    other = entries.toDF("element", "b", "size_b", "shared_b", "component_b", "prefix_b")
     possible = (
         can_link(F.col("size"), F.col("shared"), F.col("size_b"))
         & can_link(F.col("size_b"), F.col("shared_b"), F.col("size"))
         & (F.col("component") != F.col("component_b"))
         & ((F.col("component_b") == F.col("largest")) | (F.col("doc") < F.col("b")))
+        # A pair with several common elements is met at the first of them only.
+        & (F.array_min(F.array_intersect("prefix", "prefix_b")) == F.col("element"))
     )
-    rest = left.join(other, "element").where(possible).select(F.col("doc").alias("a"), "b").distinct()
-    return links.unionByName(verify(rest, sets))
+    rest = left.join(other, "element").where(possible).select(F.col("doc").alias("a"), "b")
+    return links.unionByName(verify(rest.distinct(), sets))
 
 
 def link_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -36,6 +36,7 @@ SHARD_BYTES = 32 << 20
 BUCKET_BITS = 20
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 MIN_PAIRS = 16
+WORDS_AT_ONCE = 1 << 14
 MAX_ROUNDS = 12
 
 SHARD = [T.StructField("shard", T.LongType()), T.StructField("n_tokens", T.LongType()), T.StructField("first_rule", T.IntegerType())]
@@ -138,19 +139,27 @@ def expansion(rules: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarra
     return ids, lengths, starts
 
 
+def encode_words(words: pa.StringArray, tokenizer) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all words, one after the other, and how many each has."""
+    flat, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    for i in range(0, len(words), WORDS_AT_ONCE):
+        ids = [e.ids for e in tokenizer.encode_batch_fast(words.slice(i, WORDS_AT_ONCE).to_pylist(), add_special_tokens=False)]
+        counts.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+        flat.append(np.fromiter(chain.from_iterable(ids), np.int32, int(counts[-1].sum())))
+    return np.concatenate(flat), np.concatenate(counts)
+
+
 def encode_block(texts: pa.Array, tokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray, Grammar]:
     """Symbols of all texts, each closed by ``end_id``, the number of symbols of each, and their grammar."""
     words = arrow_text.split_words(texts)
-    ids = [e.ids for e in tokenizer.encode_batch_fast(words.vocabulary.to_pylist(), add_special_tokens=False)]
-    counts = np.fromiter(map(len, ids), np.int64, len(ids))
-    flat = np.fromiter(chain.from_iterable(ids), np.int32, int(counts.sum()))
+    flat, counts = encode_words(words.vocabulary, tokenizer)
     grammar = Grammar(max(tokenizer.get_vocab_size(), end_id + 1))
-    owner = np.repeat(np.arange(len(ids)), counts)
+    owner = np.repeat(np.arange(len(counts)), counts)
     closes = np.append(owner[1:] != owner[:-1], True) if len(owner) else np.zeros(0, bool)
-    uses = np.bincount(words.ids, minlength=len(ids))
+    uses = np.bincount(words.ids, minlength=len(counts))
     flat, closes = grammar.shorten(flat, closes, uses[owner]) if len(flat) else (flat, closes)
     # A word without ids (none of its characters are in the vocabulary) keeps a length of 0.
-    short = np.zeros(len(ids), np.int64)
+    short = np.zeros(len(counts), np.int64)
     short[counts > 0] = np.diff(np.append(-1, np.flatnonzero(closes)))
     first = np.cumsum(short) - short
     body = flat[arrow_text.gather_ranges(first[words.ids], short[words.ids])]
