@@ -40,7 +40,18 @@ def test_series_lookup_prunes_the_stored_layout(spark, small_folder, scratch_dir
 
 def test_raw_filters_reach_the_scan(spark, small_folder):
     plan = plan_text(jobs.trade_series(spark, small_folder))
-    assert "PushedFilters" in plan and "IndicatorCode" in plan
+    pushed = re.findall(r"PushedFilters: \[(.*?), ReadSchema", plan)
+    assert len(pushed) == 2 and all("IndicatorCode" in p for p in pushed), plan
+
+
+def test_facts_are_shuffled_once(spark, small_folder):
+    plan = plan_text(jobs.build_trade(spark, small_folder))
+    assert len(re.findall(r"Exchange \w+", plan)) == 1, plan
+
+
+def test_year_bounds_shuffle_one_row_per_task(spark, small_folder):
+    plan = plan_text(jobs.year_bounds(spark, small_folder))
+    assert re.findall(r"Exchange (\w+)", plan) == ["SinglePartition"], plan
 
 
 def test_quarantine_windows_share_one_shuffle(spark, small_folder):
@@ -50,7 +61,7 @@ def test_quarantine_windows_share_one_shuffle(spark, small_folder):
     from tradelake.sources.tables import materialize, read_feeds
 
     f = read_feeds(spark, small_folder)
-    tagged = materialize(quarantine_facts(facts.prepartition_series(facts.unenriched_facts(f.merchandise, f.services))))
+    tagged = materialize(quarantine_facts(facts.unenriched_facts(f.merchandise, f.services)))
     kept = facts.prepartition_series(tagged.where(F.col("reason").isNull()).drop("reason"))
     plan = plan_text(facts.enrich(kept))
     assert plan.count("Exchange") == 1, plan

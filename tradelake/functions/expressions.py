@@ -23,8 +23,8 @@ UNICODE_WHITE_SPACE = (
 # Longest integer text that can still fit in a signed 64-bit value.
 _MAX_INT_DIGITS = 19
 
-_NUMBER_PATTERN = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?$"
-_NUMBER_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMBER_PATTERN = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?\z"
+_NUMBER_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _char_class(chars: str) -> str:
@@ -34,7 +34,7 @@ def _char_class(chars: str) -> str:
 def strip_chars(col: Column, chars: str) -> Column:
     """Remove leading and trailing characters of the given set."""
     cls = _char_class(chars)
-    return F.regexp_replace(col, f"^{cls}+|{cls}+$", "")
+    return F.regexp_replace(col, rf"^{cls}+|{cls}+\z", "")
 
 
 def empty_to_null(col: Column) -> Column:
@@ -49,7 +49,7 @@ def normalize_code(col: Column) -> Column:
     as they are, so the rule is idempotent. Only codes starting with a zero
     reach the regular expression.
     """
-    return F.when(col.startswith("0"), F.regexp_replace(col, r"^0+(?=[0-9]+$)", "")).otherwise(col)
+    return F.when(col.startswith("0"), F.regexp_replace(col, r"^0+(?=[0-9]+\z)", "")).otherwise(col)
 
 
 def parse_int(col: Column, data_type: str = "int") -> Column:
@@ -58,10 +58,10 @@ def parse_int(col: Column, data_type: str = "int") -> Column:
     Anything else, or a value outside ``data_type``, gives NULL.
     """
     t = F.btrim(col, F.lit(ASCII_BLANKS))
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast(data_type))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast(data_type))
 
 
-_PLAIN_NUMBER = r"^[+-]?[0-9]{1,18}(\.[0-9]*)?$"
+_PLAIN_NUMBER = r"^[+-]?[0-9]{1,18}(\.[0-9]*)?\z"
 
 
 def _exact_measure(t: Column) -> Column:
@@ -143,9 +143,11 @@ def rounded_ratio(
     38-digit decimals. A NULL or zero divisor, or a NULL dividend, gives NULL.
     """
     d = F.lit(digits) if isinstance(digits, int) else digits
-    small = (F.abs(num) < _FAST_LIMIT) & (F.abs(den) < _FAST_LIMIT) & (d <= _FAST_MAX_DIGITS)
+    # Not by absolute value: the smallest 64-bit integer has none.
+    near = lambda v: (v > -_FAST_LIMIT) & (v < _FAST_LIMIT)
+    small = near(num) & near(den) & (d <= _FAST_MAX_DIGITS)
     if subtract is not None:
-        small = small & (F.abs(subtract) < _FAST_LIMIT)
+        small = small & near(subtract)
 
     # 64-bit path.
     a = num.cast("bigint") if subtract is None else num.cast("bigint") - subtract.cast("bigint")

@@ -1,8 +1,8 @@
 """Drop-down lists and the information page's tables, in display order.
 
 Display order ignores case but not accents: text is compared by its
-lower-cased form, code point by code point, NULLs first, with the raw value
-and the key as tie-breakers so that the order is total.
+lower-cased form, code point by code point, NULLs first. Raw values only
+decide between rows that are equal in all their keys without case.
 
 Positions are numbered without funnelling the table through one task: the
 rows are range-partitioned by the sort key, each partition counts its rows,
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from tradelake.sources.tables import materialize
 
 
-def display_key(col: str) -> list[Column]:
-    return [F.lower(F.col(col)).asc_nulls_first(), F.col(col).asc_nulls_first()]
+def display_order(*cols: str) -> list[Column]:
+    """All columns without regard to case, then as they are, to break ties."""
+    return [*(F.lower(F.col(c)).asc_nulls_first() for c in cols), *(F.col(c).asc_nulls_first() for c in cols)]
 
 
 def with_positions(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
@@ -41,7 +42,7 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "pos") -> Dat
 
 
 def _economy_order() -> list[Column]:
-    return [*display_key("ename"), F.col("ecode").asc_nulls_first()]
+    return display_order("ename", "ecode")
 
 
 def list_reporters(economies: DataFrame) -> DataFrame:
@@ -56,16 +57,9 @@ def list_partners(economies: DataFrame) -> DataFrame:
     return with_positions(picked, _economy_order())
 
 
-def _product_order(*cols: str) -> list[Column]:
-    out: list[Column] = []
-    for c in cols:
-        out.extend(display_key(c))
-    return out
-
-
 def list_products(products: DataFrame) -> DataFrame:
     """Every product row by label, then code and classification."""
-    order = _product_order("product", "procode", "classification_code", "classification")
+    order = display_order("product", "procode", "classification_code", "classification")
     return with_positions(products, order).select("pos", "procode", "product")
 
 
@@ -76,10 +70,10 @@ def catalog_economies(economies: DataFrame) -> DataFrame:
 
 def catalog_indicators(indicators: DataFrame) -> DataFrame:
     """Indicators by category, then label, then code."""
-    return with_positions(indicators, _product_order("category", "indicator", "icode"))
+    return with_positions(indicators, display_order("category", "indicator", "icode"))
 
 
 def catalog_products(products: DataFrame) -> DataFrame:
     """Products by classification code, then product code."""
-    order = _product_order("classification_code", "procode", "product", "classification")
+    order = display_order("classification_code", "procode", "product", "classification")
     return with_positions(products, order)

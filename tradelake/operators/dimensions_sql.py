@@ -103,11 +103,12 @@ UNION
 SELECT DISTINCT 'services', ProductCode, Product, ProductClassificationCode, ProductClassification FROM rs
 """
 
-_ECON_ORDER = "lower(ename) ASC NULLS FIRST, ename ASC NULLS FIRST, ecode ASC NULLS FIRST"
+def _order(*cols: str) -> str:
+    """Display order: all columns without regard to case, then as they are."""
+    return ", ".join(f"{c} ASC NULLS FIRST" for c in (*(f"lower({c})" for c in cols), *cols))
 
 
-def _key(col: str) -> str:
-    return f"lower({col}) ASC NULLS FIRST, {col} ASC NULLS FIRST"
+_ECON_ORDER = _order("ename", "ecode")
 
 
 # Reporters in display order.
@@ -123,7 +124,7 @@ LIST_PARTNERS_SQL = with_dims(
 # Products in display order.
 LIST_PRODUCTS_SQL = with_dims(
     "SELECT row_number() OVER (ORDER BY "
-    + ", ".join(_key(c) for c in ("product", "procode", "classification_code", "classification"))
+    + _order("product", "procode", "classification_code", "classification")
     + ")::INTEGER AS pos, procode, product FROM products"
 )
 
@@ -135,14 +136,14 @@ CATALOG_ECONOMIES_SQL = with_dims(
 # The indicator table of the information page.
 CATALOG_INDICATORS_SQL = with_dims(
     "SELECT row_number() OVER (ORDER BY "
-    + ", ".join(_key(c) for c in ("category", "indicator", "icode"))
+    + _order("category", "indicator", "icode")
     + ")::INTEGER AS pos, * FROM indicators"
 )
 
 # The product table of the information page.
 CATALOG_PRODUCTS_SQL = with_dims(
     "SELECT row_number() OVER (ORDER BY "
-    + ", ".join(_key(c) for c in ("classification_code", "procode", "product", "classification"))
+    + _order("classification_code", "procode", "product", "classification")
     + ")::INTEGER AS pos, * FROM products"
 )
 

@@ -8,7 +8,7 @@ indicators or products), never by the number of facts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ECONOMY_KINDS = {0: "ordinary", 1: "group", 2: "region"}
@@ -185,24 +185,13 @@ def lookup_labels(
 
 
 def series_gaps(trade: DataFrame) -> DataFrame:
-    """Series with missing years between their first and last year.
+    """Runs of missing years inside a series, one row (from_year, to_year) per run.
 
     A missing year leaves the next year without growth, so this is the list
-    to review before trusting a series' growth rates. One row per series
-    with at least one gap; ``missing`` is ascending. A series holds at most
-    one row per year and revision, so its year set is small.
+    to review before trusting a series' growth rates.
     """
-    years = trade.where(F.col("year").isNotNull()).select("icode", "rcode", "pcode", "procode", "year").distinct()
-    per_series = years.groupBy("icode", "rcode", "pcode", "procode").agg(
-        F.min("year").alias("first_year"),
-        F.max("year").alias("last_year"),
-        F.count(F.lit(1)).alias("_n"),
-        F.collect_list("year").alias("_years"),
-    )
-    gapped = per_series.where(F.col("last_year") - F.col("first_year") + 1 > F.col("_n"))
-    missing = F.array_sort(
-        F.array_except(F.sequence(F.col("first_year"), F.col("last_year")), F.col("_years"))
-    )
-    return gapped.select(
-        "icode", "rcode", "pcode", "procode", "first_year", "last_year", missing.alias("missing")
-    )
+    series = ["icode", "rcode", "pcode", "procode"]
+    years = trade.where(F.col("year").isNotNull()).select(*series, "year").distinct()
+    following = F.lead("year").over(Window.partitionBy(*series).orderBy("year"))
+    gaps = years.withColumn("_next", following).where(F.col("_next") > F.col("year") + 1)
+    return gaps.select(*series, (F.col("year") + 1).alias("from_year"), (F.col("_next") - 1).alias("to_year"))

@@ -91,10 +91,8 @@ REPORTERS_BY_TYPE_SQL = reporters_by_type_sql(0, "0")
 
 # Series with missing years between their first and last year.
 SERIES_GAPS_SQL = with_trade(
-    """SELECT icode, rcode, pcode, procode, first_year, last_year,
-         list_sort(list_filter(range(first_year, last_year + 1), lambda y: NOT list_contains(yrs, y)))::INTEGER[] AS missing
-       FROM (SELECT icode, rcode, pcode, procode, min(year) AS first_year, max(year) AS last_year,
-                    list(DISTINCT year) AS yrs, count(DISTINCT year) AS n
-             FROM trade WHERE year IS NOT NULL GROUP BY icode, rcode, pcode, procode)
-       WHERE last_year - first_year + 1 > n"""
+    """SELECT icode, rcode, pcode, procode, year + 1 AS from_year, following - 1 AS to_year
+       FROM (SELECT *, lead(year) OVER (PARTITION BY icode, rcode, pcode, procode ORDER BY year) AS following
+             FROM (SELECT DISTINCT icode, rcode, pcode, procode, year FROM trade WHERE year IS NOT NULL))
+       WHERE following > year + 1"""
 )

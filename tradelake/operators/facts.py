@@ -81,7 +81,18 @@ def slice_filter(rules) -> Column:
     for r in rules:
         m = _rule_match(r)
         cond = m if cond is None else cond | m
-    return F.coalesce(cond, F.lit(False))
+    return cond
+
+
+def raw_slices(rules=SLICE_RULES) -> Column:
+    """The rule slices as a condition on the raw feed's columns, which a Parquet scan can apply."""
+    cond = F.lit(False)
+    for r in rules:
+        match = F.col("IndicatorCode") == r.icode
+        if r.clcode is not None:
+            match = match & (F.col("ProductClassificationCode") == r.clcode)
+        cond = cond | match
+    return cond
 
 
 def _project(raw: DataFrame, with_class: bool) -> DataFrame:
@@ -113,39 +124,59 @@ def project_services(raw: DataFrame) -> DataFrame:
     return _project(raw, with_class=True)
 
 
-def filter_indicator(facts: DataFrame, icode: str) -> DataFrame:
-    return facts.where(F.col("icode") == F.lit(icode))
-
-
 def filter_service_slices(facts: DataFrame, rules=SLICE_RULES) -> DataFrame:
     """Rows of the services slices; other indicators and classes are dropped."""
     return facts.where(slice_filter(rules_for("services", rules)))
 
 
-def normalize_fact_codes(facts: DataFrame) -> DataFrame:
-    return facts.withColumns(
-        {"rcode": normalize_code(F.col("rcode")), "pcode": normalize_code(F.col("pcode"))}
+def slice_rows(raw: DataFrame, rules) -> DataFrame:
+    """Rows of the rule slices with normalised economy codes, everything still text.
+
+    ``slice_class`` is NULL for rules that accept any classification, so such
+    a slice is one window partition per indicator.
+    """
+    classed = sorted({r.icode for r in rules if r.clcode is not None})
+    slice_class = F.when(F.col("IndicatorCode").isin(classed), F.col("ProductClassificationCode"))
+    return raw.where(raw_slices(rules)).select(
+        F.col("IndicatorCode").alias("icode"),
+        normalize_code(F.col("ReporterCode")).alias("rcode"),
+        normalize_code(F.col("PartnerCode")).alias("pcode"),
+        F.col("ProductCode").alias("procode"),
+        F.col("Year").alias("year"),
+        F.col("Frequency").alias("frequency"),
+        F.col("UnitCode").alias("unitcode"),
+        F.col("Unit").alias("unit"),
+        F.col("ValueFlagCode").alias("valueflagcode"),
+        F.col("ValueFlag").alias("valueflag"),
+        F.col("Value").alias("tradevalue"),
+        slice_class.alias("slice_class"),
     )
 
 
-def sliced_facts(projected: DataFrame, rules) -> DataFrame:
-    """Distinct fact rows of the rule slices, tagged with slice attributes.
+def code_rows(merchandise: DataFrame, services: DataFrame, rules=SLICE_RULES) -> DataFrame:
+    """Codes and year of every fact, repeats included: all that choice lists and year pickers need."""
+    m = slice_rows(merchandise, rules_for("merchandise", rules))
+    s = slice_rows(services, rules_for("services", rules))
+    return m.unionByName(s).select("icode", "rcode", "pcode", "procode", parse_int(F.col("year")).alias("year"))
+
+
+SERIES_PREFIX = ("icode", "rcode", "pcode")
+
+
+def prepartition_series(sliced: DataFrame) -> DataFrame:
+    """Hash-partition on (icode, rcode, pcode), a prefix shared by both
+    windows and by the fact key, so every later window reuses it."""
+    return sliced.repartition(*SERIES_PREFIX)
+
 
-    ``slice_class`` is NULL for rules that accept any classification, so
-    such a slice is a single window partition per indicator.
+def sliced_facts(rows: DataFrame, rules) -> DataFrame:
+    """Distinct typed fact rows of ``slice_rows``, tagged with slice attributes.
+
+    The one shuffle comes first. It spreads the parsing of values, and the
+    removal of repeats and both windows find their rows already together.
     """
-    if "clcode" not in projected.columns:
-        projected = projected.withColumn("clcode", F.lit(None).cast("string"))
-    kept = projected.where(slice_filter(rules))
-    any_class = {r.icode for r in rules if r.clcode is None}
-    slice_class = F.when(F.col("icode").isin(sorted(any_class)), F.lit(None)).otherwise(
-        F.col("clcode")
-    ) if any_class else F.col("clcode")
-    tagged = normalize_fact_codes(kept).select(
-        *FACT_BASE_COLUMNS, slice_class.cast("string").alias("slice_class")
-    )
-    # Exact repeats collapse here, map-side first, before the window shuffle.
-    return tagged.distinct().withColumns(
+    typed = with_measure(prepartition_series(rows).withColumn("year", parse_int(F.col("year"))), "tradevalue", "tradevalue")
+    return typed.select(*FACT_BASE_COLUMNS, "slice_class").distinct().withColumns(
         {
             "total_code": _rule_case(rules, lambda r: r.total_code),
             "growth_digits": _rule_case(rules, lambda r: r.growth_digits),
@@ -183,37 +214,28 @@ def enrich(sliced: DataFrame) -> DataFrame:
     return divisors.select(*FACT_BASE_COLUMNS, growth.alias("growthrate"), share.alias("percentage"))
 
 
-SERIES_PREFIX = ("icode", "rcode", "pcode")
-
-
-def prepartition_series(sliced: DataFrame) -> DataFrame:
-    """Hash-partition on (icode, rcode, pcode), a prefix shared by both
-    windows and by the fact key, so every later window reuses it."""
-    return sliced.repartition(*SERIES_PREFIX)
-
-
 def merchandise_trade(raw: DataFrame, rules=SLICE_RULES) -> DataFrame:
     """Export and import facts of the merchandise feed with growth and share."""
-    sliced = sliced_facts(project_merchandise(raw), rules_for("merchandise", rules))
-    return enrich(prepartition_series(sliced))
+    mine = rules_for("merchandise", rules)
+    return enrich(sliced_facts(slice_rows(raw, mine), mine))
 
 
 def services_trade(raw: DataFrame, rules=SLICE_RULES) -> DataFrame:
     """The services slices with normalised codes, growth and share."""
-    sliced = sliced_facts(project_services(raw), rules_for("services", rules))
-    return enrich(prepartition_series(sliced))
+    mine = rules_for("services", rules)
+    return enrich(sliced_facts(slice_rows(raw, mine), mine))
 
 
 def unenriched_facts(merchandise: DataFrame, services: DataFrame, rules=SLICE_RULES) -> DataFrame:
     """Distinct, slice-tagged fact rows of both feeds, before the measures."""
-    m = sliced_facts(project_merchandise(merchandise), rules_for("merchandise", rules))
-    s = sliced_facts(project_services(services), rules_for("services", rules))
-    return m.unionByName(s)
+    m = slice_rows(merchandise, rules_for("merchandise", rules))
+    s = slice_rows(services, rules_for("services", rules))
+    return sliced_facts(m.unionByName(s), rules)
 
 
 def build_trade(merchandise: DataFrame, services: DataFrame, rules=SLICE_RULES) -> DataFrame:
-    """The whole fact table: both feeds, one shuffle for both windows."""
-    return enrich(prepartition_series(unenriched_facts(merchandise, services, rules)))
+    """The whole fact table: both feeds, one shuffle for repeats and both windows."""
+    return enrich(unenriched_facts(merchandise, services, rules))
 
 
 def trade_series(

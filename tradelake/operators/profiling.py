@@ -141,11 +141,6 @@ def unknown_reporter_codes(services: DataFrame, registry: DataFrame) -> DataFram
     return codes.join(known, "code", "left_anti")
 
 
-def repeated_rows(raw: DataFrame) -> DataFrame:
-    """Raw rows minus distinct raw rows over all twenty columns."""
-    return raw.agg((F.count(F.lit(1)) - F.count_distinct(F.struct(*RAW_COLUMNS))).alias("value"))
-
-
 def _reconciliation_tuples(merchandise: DataFrame, services: DataFrame, icode: str) -> DataFrame:
     """The few distinct names and codes the reconciliation measures need.
 
@@ -188,10 +183,17 @@ def _reconciliation_tuples(merchandise: DataFrame, services: DataFrame, icode: s
 
 
 def feed_reconciliation_report(
-    merchandise: DataFrame, services: DataFrame, registry: DataFrame, icode: str = "ITS_MTV_AX"
+    merchandise: DataFrame,
+    services: DataFrame,
+    registry: DataFrame,
+    as_read: tuple[DataFrame, DataFrame],
+    icode: str = "ITS_MTV_AX",
 ) -> DataFrame:
     """One (measure, value) row per disagreement measure between the sources.
 
+    ``as_read`` holds both feeds with all the columns they came with: a row
+    is a repeat only if it equals another in every one of them.
+
     Two passes per feed: one counts rows and distinct rows, the other
     collects the tagged names and codes every other measure is computed
     from, materialised once.
@@ -231,11 +233,11 @@ def feed_reconciliation_report(
     def counted(raw: DataFrame, feed: str) -> DataFrame:
         return raw.agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(F.struct(*RAW_COLUMNS)).alias("distinct_rows"),
+            F.count_distinct(F.struct(*raw.columns)).alias("distinct_rows"),
         ).select(F.lit(feed).alias("feed"), "rows", "distinct_rows")
 
     # Two global aggregates, one row each, computed in one job.
-    counts = materialize(counted(merchandise, MERCHANDISE).unionByName(counted(services, SERVICES)))
+    counts = materialize(counted(as_read[0], MERCHANDISE).unionByName(counted(as_read[1], SERVICES)))
 
     def rows_and_repeats(feed: str) -> list[DataFrame]:
         mine = counts.where(F.col("feed") == feed)
@@ -270,7 +272,7 @@ def normalize_codes(merchandise: DataFrame, services: DataFrame) -> DataFrame:
 
 
 def parse_values(merchandise: DataFrame, services: DataFrame) -> DataFrame:
-    """Every distinct value text of both feeds with the integer it yields."""
+    """Every distinct value text of both feeds, as read and so the empty one too, with the integer it yields."""
     texts = merchandise.select(F.col("Value").alias("value_text")).unionByName(
         services.select(F.col("Value").alias("value_text"))
     )

@@ -85,8 +85,8 @@ FEED_RECONCILIATION_REPORT_SQL = _raw(
     UNION ALL SELECT 'economy_codes_ax', count(DISTINCT code) FROM (
       SELECT ReporterCode AS code FROM rm WHERE IndicatorCode = 'ITS_MTV_AX'
       UNION ALL SELECT PartnerCode FROM rm WHERE IndicatorCode = 'ITS_MTV_AX')
-    UNION ALL SELECT 'merchandise_repeated_rows', count(*) - (SELECT count(*) FROM (SELECT DISTINCT {_ALL} FROM rm)) FROM rm
-    UNION ALL SELECT 'services_repeated_rows', count(*) - (SELECT count(*) FROM (SELECT DISTINCT {_ALL} FROM rs)) FROM rs"""
+    UNION ALL SELECT 'merchandise_repeated_rows', count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM merchandise_feed)) FROM merchandise_feed
+    UNION ALL SELECT 'services_repeated_rows', count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM services_feed)) FROM services_feed"""
 )
 
 # Every economy code with its normalised form.
@@ -99,7 +99,7 @@ NORMALIZE_CODES_SQL = _raw(
 # Every value text with its integer.
 PARSE_VALUES_SQL = _raw(
     f"""SELECT value_text, {sql_measure('value_text')} AS tradevalue FROM (
-      SELECT Value AS value_text FROM rm UNION SELECT Value FROM rs) WHERE value_text IS NOT NULL"""
+      SELECT Value AS value_text FROM merchandise_feed UNION SELECT Value FROM services_feed) WHERE value_text IS NOT NULL"""
 )
 
 

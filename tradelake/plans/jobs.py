@@ -3,7 +3,8 @@
 Each job takes a Spark session and the folder holding the input tables
 (``merchandise_feed``, ``services_feed``, ``economy_groups``,
 ``reporter_registry``, ``search_requests``, one Parquet table each) and
-returns a lazy DataFrame. They are thin compositions of the operators; the
+returns a DataFrame; jobs that store or materialise tables run Spark jobs
+when called. They are thin compositions of the operators; the
 operators themselves take and return DataFrames and can be reused on any
 source.
 """
@@ -40,23 +41,21 @@ DEFAULT_SERIES = {
 def trade_series(spark: SparkSession, folder: str, **series) -> DataFrame:
     """One economy's yearly trade with a partner, with share and growth."""
     p = {**DEFAULT_SERIES, **series}
-    f = read_feeds(spark, folder)
-    trade = facts.build_trade(f.merchandise, f.services)
     return facts.trade_series(
-        trade, p["icode"], p["rcode"], p["pcode"], p["procode"], p["syear"], p["eyear"]
+        _trade(spark, folder), p["icode"], p["rcode"], p["pcode"], p["procode"], p["syear"], p["eyear"]
     )
 
 
 def merchandise_trade(spark: SparkSession, folder: str) -> DataFrame:
-    return facts.merchandise_trade(read_feeds(spark, folder).merchandise)
+    return facts.merchandise_trade(read_feeds(spark, folder, facts.raw_slices()).merchandise)
 
 
 def services_trade(spark: SparkSession, folder: str) -> DataFrame:
-    return facts.services_trade(read_feeds(spark, folder).services)
+    return facts.services_trade(read_feeds(spark, folder, facts.raw_slices()).services)
 
 
 def build_trade(spark: SparkSession, folder: str) -> DataFrame:
-    f = read_feeds(spark, folder)
+    f = read_feeds(spark, folder, facts.raw_slices())
     return facts.build_trade(f.merchandise, f.services)
 
 
@@ -120,8 +119,12 @@ def economy_directory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _trade(spark: SparkSession, folder: str) -> DataFrame:
-    f = read_feeds(spark, folder)
-    return facts.build_trade(f.merchandise, f.services)
+    return build_trade(spark, folder)
+
+
+def _codes(spark: SparkSession, folder: str) -> DataFrame:
+    f = read_feeds(spark, folder, facts.raw_slices())
+    return facts.code_rows(f.merchandise, f.services)
 
 
 def _dims(spark: SparkSession, folder: str):
@@ -136,39 +139,40 @@ def _dims(spark: SparkSession, folder: str):
 
 
 def partners_of(spark: SparkSession, folder: str) -> DataFrame:
-    return facets.partners_of(_trade(spark, folder))
+    return facets.partners_of(_codes(spark, folder))
 
 
 def indicators_of(spark: SparkSession, folder: str) -> DataFrame:
-    return facets.indicators_of(_trade(spark, folder))
+    return facets.indicators_of(_codes(spark, folder))
 
 
 def products_of(spark: SparkSession, folder: str) -> DataFrame:
-    return facets.products_of(_trade(spark, folder))
+    return facets.products_of(_codes(spark, folder))
 
 
 def products_of_indicator(spark: SparkSession, folder: str) -> DataFrame:
-    return facets.products_of_indicator(_trade(spark, folder))
+    return facets.products_of_indicator(_codes(spark, folder))
 
 
 def reporters_of(spark: SparkSession, folder: str) -> DataFrame:
-    return facets.reporters_of(_trade(spark, folder))
+    return facets.reporters_of(_codes(spark, folder))
 
 
 def year_bounds(spark: SparkSession, folder: str) -> DataFrame:
-    return facets.year_bounds(_trade(spark, folder))
+    return facets.year_bounds(_codes(spark, folder))
 
 
 def year_options(spark: SparkSession, folder: str, start: int | None = None, end: int | None = None) -> DataFrame:
-    return facets.year_options(spark, _trade(spark, folder), start, end)
+    return facets.year_options(spark, _codes(spark, folder), start, end)
 
 
 def series_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    return facets.series_gaps(_trade(spark, folder))
+    return facets.series_gaps(_codes(spark, folder))
 
 
 def fact_row_count(spark: SparkSession, folder: str) -> DataFrame:
-    return facets.fact_row_count(_trade(spark, folder))
+    f = read_feeds(spark, folder, facts.raw_slices())
+    return facets.fact_row_count(facts.unenriched_facts(f.merchandise, f.services))
 
 
 def filter_economy_type(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,12 +187,12 @@ DEFAULT_REPORTER_FILTER = {"kind": 0, "partner": "0"}
 def reporters_by_type(spark: SparkSession, folder: str, **selection) -> DataFrame:
     p = {**DEFAULT_REPORTER_FILTER, **selection}
     economies, _, _ = _dims(spark, folder)
-    return facets.reporters_by_type(economies, _trade(spark, folder), p["kind"], p["partner"])
+    return facets.reporters_by_type(economies, _codes(spark, folder), p["kind"], p["partner"])
 
 
 def lookup_labels(spark: SparkSession, folder: str) -> DataFrame:
     economies, indicators, products = _dims(spark, folder)
-    return facets.lookup_labels(_trade(spark, folder), economies, indicators, products)
+    return facets.lookup_labels(_codes(spark, folder), economies, indicators, products)
 
 
 def list_reporters(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,7 +220,7 @@ def catalog_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _requests(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.spread(read_input(spark, folder, tables.SEARCH_REQUESTS), ("request_id",))
+    return read_input(spark, folder, tables.SEARCH_REQUESTS)
 
 
 def tokenize_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -332,7 +336,8 @@ def unknown_reporter_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_reconciliation_report(spark: SparkSession, folder: str) -> DataFrame:
     f = read_feeds(spark, folder)
-    return profiling.feed_reconciliation_report(f.merchandise, f.services, _registry(spark, folder))
+    as_read = (read_input(spark, folder, tables.MERCHANDISE_FEED), read_input(spark, folder, tables.SERVICES_FEED))
+    return profiling.feed_reconciliation_report(f.merchandise, f.services, _registry(spark, folder), as_read)
 
 
 def normalize_codes(spark: SparkSession, folder: str) -> DataFrame:
@@ -341,8 +346,9 @@ def normalize_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_values(spark: SparkSession, folder: str) -> DataFrame:
-    f = read_feeds(spark, folder)
-    return profiling.parse_values(f.merchandise, f.services)
+    return profiling.parse_values(
+        read_input(spark, folder, tables.MERCHANDISE_FEED), read_input(spark, folder, tables.SERVICES_FEED)
+    )
 
 
 # A value under study: a negative figure, as found among the dirty values.
@@ -392,13 +398,23 @@ def write_clustered_trade(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse_plan.write_clustered_trade(spark, _trade(spark, folder), _target(spark, "clustered_trade"))
 
 
+# Default series of the lookup served from the store.
+DEFAULT_STORED_SERIES = {**DEFAULT_SERIES, "rcode": "19", "pcode": "5", "procode": "MA"}
+
+
+def trade_series_from_store(spark: SparkSession, folder: str, **series) -> DataFrame:
+    """Store the fact table laid out for lookups, then answer one series from it alone."""
+    p = {**DEFAULT_STORED_SERIES, **series}
+    return facts.trade_series(write_clustered_trade(spark, folder), **p)
+
+
 def scan_table(spark: SparkSession, folder: str) -> DataFrame:
     economies, _, _ = _dims(spark, folder)
     return warehouse_plan.store_and_scan_economies(spark, economies, _target(spark, "economies"))
 
 
 def facet_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse_plan.facet_refresh(spark, _trade(spark, folder), _target(spark, "facets"))
+    return warehouse_plan.facet_refresh(spark, _codes(spark, folder), _target(spark, "facets"))
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:

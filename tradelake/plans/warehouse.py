@@ -100,7 +100,7 @@ def load_warehouse_quarantine(
     row is never anyone's previous year or total. Returns the stored trade
     table as read back, and the version written.
     """
-    sliced = facts.prepartition_series(facts.unenriched_facts(merchandise, services))
+    sliced = facts.unenriched_facts(merchandise, services)
     tagged = materialize(quarantine_facts(sliced))
     rejected = tagged.where(F.col("reason").isNotNull()).select(*facts.FACT_BASE_COLUMNS, "reason")
     # A checkpoint does not carry the partitioning forward, so the kept rows
@@ -148,7 +148,7 @@ def facet_refresh(spark: SparkSession, trade: DataFrame, target: str) -> DataFra
     Returns the committed facets as (facet, selection, codes) rows with the
     codes as JSON arrays.
     """
-    trade = materialize(trade.select("icode", "rcode", "pcode", "procode"))
+    trade = materialize(trade.select("icode", "rcode", "pcode", "procode").distinct())
     store = Store(spark, target)
     version = store.publish(facets.all_facets(trade))
     stored = {name: store.read(name, version=version) for name in facets.FACETS}
@@ -182,5 +182,5 @@ def append_to_database(
     for name, df in tables.items():
         out = df
         if num_partitions is not None:
-            out = df.coalesce(num_partitions)
+            out = df.repartition(num_partitions)
         out.write.jdbc(url, name, mode="append", properties=props)

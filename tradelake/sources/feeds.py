@@ -95,8 +95,14 @@ def read_raw(
     return spark.read.parquet(path)
 
 
-def select_raw(df: DataFrame) -> DataFrame:
-    """The twenty raw columns by name, as text, with empty fields as NULL."""
+def select_raw(df: DataFrame, where: Column | None = None) -> DataFrame:
+    """The twenty raw columns by name, as text, with empty fields as NULL.
+
+    ``where`` picks rows of the feed as it is read, so that a Parquet scan can
+    apply it; on the resulting columns no condition could get that far.
+    """
+    if where is not None:
+        df = df.where(where)
     missing = [c for c in RAW_COLUMNS if c not in df.columns]
     if missing:
         raise ValueError(f"feed lacks columns: {', '.join(missing)}")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,35 +79,6 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, keys: tuple[str, ...] | None = None) -> DataFrame:
-    """Give a scan at least one split per core before any per-row work.
-
-    A small table stored as one file with one row group is read by a single
-    task, leaving the other cores idle through parsing. When the scan has
-    fewer splits than the cluster's default parallelism it is spread by a
-    hash of ``keys`` (all columns by default): deterministic on retry, with
-    no sort that a round-robin spread would need, and naming only columns
-    that every reader needs keeps column pruning intact. A large input
-    already has many more splits than cores and is left as it is, so no
-    shuffle is added where the data is big.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) leave the
-        # scan as it is.
-        return df
-    if splits < cores:
-        cols = keys or tuple(df.columns)
-        return df.repartition(cores, *[F.col(f"`{c}`") for c in cols])
-    return df
-
-
-# Columns that every use of a feed reads, and that spread its rows evenly.
-FEED_SPREAD_KEYS = ("ReporterCode", "PartnerCode", "ProductCode", "Year")
-
-
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
@@ -120,11 +91,10 @@ class Feeds:
     services: DataFrame
 
 
-def read_feeds(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> Feeds:
-    return Feeds(
-        spread(feeds.scan_merchandise(spark, table_path(folder, MERCHANDISE_FEED), encoding), FEED_SPREAD_KEYS),
-        spread(feeds.scan_services(spark, table_path(folder, SERVICES_FEED), encoding), FEED_SPREAD_KEYS),
-    )
+def read_feeds(spark: SparkSession, folder: str, where: Column | None = None) -> Feeds:
+    """Both feeds; ``where`` picks rows by their raw columns, inside the scan."""
+    merchandise, services = (read_input(spark, folder, name) for name in (MERCHANDISE_FEED, SERVICES_FEED))
+    return Feeds(feeds.select_raw(merchandise, where), feeds.select_raw(services, where))
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -136,9 +106,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Stored tables, stream checkpoints and lineage cuts all live below it, so
-    every executor reads the same files whichever machine it runs on. When
-    the setting is absent the SQL warehouse folder, which a cluster keeps on
-    shared storage, is used instead.
+    every executor reads the same files whichever machine it runs on. A
+    cluster must have the setting; on a single machine the SQL warehouse
+    folder is used without it.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     try:
@@ -153,8 +123,10 @@ def shared_dir(spark: SparkSession) -> str:
     elif current:
         # Spark places checkpoints in a fresh sub-folder of the folder given.
         root = current.rstrip("/").rsplit("/", 1)[0]
-    else:
+    elif sc.master.startswith("local") and not sc.master.startswith("local-cluster"):
         root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_tradelake"
+    else:
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     if not current:
         sc.setCheckpointDir(root)
     return root
