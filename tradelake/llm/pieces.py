@@ -30,7 +30,7 @@ from tradelake.llm import arrow_text
 NORMAL, BYTE, BPE = 1, 6, 2
 UNKNOWN = -2
 UNKNOWN_PENALTY = 10.0
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 12 << 20
 
 
 def merge(text: str, ranks: dict[str, float]) -> list[str]:

@@ -26,6 +26,7 @@ from tradelake.llm.stored import stored
 MAGIC = b"\x1f\x8b\x08"
 READ_BYTES = 1 << 20
 FILE_BYTES = 1 << 30
+MAX_TASKS = 10_000
 RECORDS = """path string, offset long, record_type string, record_id string, url string, refers_to string,
  payload_digest string, payload_bytes long, payload binary"""
 NAMES = [part.split()[0] for part in RECORDS.split(",")]
@@ -185,4 +186,6 @@ def read(spark: SparkSession, paths: list[str], split_bytes: int = 64 << 20, pay
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return ranges.repartition("path", "start").mapInArrow(run, RECORDS)
+    # A range is a few bytes of description but much work, so each gets a task of its own.
+    tasks = min(max(1, ranges.count()), MAX_TASKS)
+    return ranges.repartition(tasks, "path", "start").mapInArrow(run, RECORDS)
