@@ -22,7 +22,7 @@ def test_positions_follow_display_order_across_partitions(spark):
     names = ["beta", "Alpha", "alpha", "Émile", "emile", None, "Zed", "zed", "ÿ", "a"]
     df = spark.createDataFrame([(str(i), n) for i, n in enumerate(names)], "ecode string, ename string")
     df = df.repartition(4)
-    order = [*catalog.display_key("ename"), F.col("ecode").asc_nulls_first()]
+    order = [*catalog.display_order("ename"), F.col("ecode").asc_nulls_first()]
     got = [(r["pos"], r["ename"]) for r in catalog.with_positions(df, order).collect()]
     assert [p for p, _ in got] == list(range(1, len(names) + 1))
     ordered = sorted(
