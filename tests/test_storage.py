@@ -30,7 +30,7 @@ def test_text_feed_binds_by_name_and_decodes_cp1252(spark):
     with open(path, "wb") as out:
         out.write((",".join(header) + "\n").encode("cp1252"))
         out.write((",".join(f'"{v}"' if "," in v else v for v in line) + "\n").encode("cp1252"))
-    df = feeds.scan_services(spark, path, encoding="cp1252")
+    df = feeds.scan_text_feed(spark, path, multiline=False, encoding="cp1252")
     assert df.columns == list(feeds.RAW_COLUMNS)
     row = df.first()
     assert row["ReporterCode"] == "007"

@@ -176,7 +176,12 @@ def sliced_facts(rows: DataFrame, rules) -> DataFrame:
     removal of repeats and both windows find their rows already together.
     """
     typed = with_measure(prepartition_series(rows).withColumn("year", parse_int(F.col("year"))), "tradevalue", "tradevalue")
-    return typed.select(*FACT_BASE_COLUMNS, "slice_class").distinct().withColumns(
+    return with_slice_attributes(typed.select(*FACT_BASE_COLUMNS, "slice_class").distinct(), rules)
+
+
+def with_slice_attributes(rows: DataFrame, rules=SLICE_RULES) -> DataFrame:
+    """Add what ``enrich`` needs to know about each row's slice, found by ``icode`` and ``slice_class``."""
+    return rows.withColumns(
         {
             "total_code": _rule_case(rules, lambda r: r.total_code),
             "growth_digits": _rule_case(rules, lambda r: r.growth_digits),
@@ -185,23 +190,29 @@ def sliced_facts(rows: DataFrame, rules) -> DataFrame:
     )
 
 
-def enrich(sliced: DataFrame) -> DataFrame:
-    """Add growthrate and percentage to distinct, slice-tagged fact rows."""
+def enrich(sliced: DataFrame, keep: tuple[str, ...] = (), counts: Column | None = None) -> DataFrame:
+    """Add growthrate and percentage to distinct, slice-tagged fact rows.
+
+    Rows for which ``counts`` isn't true are nobody's previous year or total.
+    ``keep`` names further columns of the result.
+    """
+    counts = F.lit(True) if counts is None else counts
     series = ["icode", "slice_class", "rcode", "pcode", "procode"]
     flow_year = ["icode", "slice_class", "rcode", "pcode", "year"]
     prev = Window.partitionBy(*series).orderBy("year").rangeBetween(-1, -1)
     same_year = Window.partitionBy(*flow_year)
-    is_total = F.col("procode") == F.col("total_code")
+    is_total = counts & (F.col("procode") == F.col("total_code"))
     with_divisors = sliced.select(
         "*",
-        F.count(F.lit(1)).over(prev).alias("_prev_n"),
-        F.max("tradevalue").over(prev).alias("_prev_v"),
+        F.count(F.when(counts, F.lit(1))).over(prev).alias("_prev_n"),
+        F.max(F.when(counts, F.col("tradevalue"))).over(prev).alias("_prev_v"),
         F.count(F.when(is_total, F.lit(1))).over(same_year).alias("_total_n"),
         F.max(F.when(is_total, F.col("tradevalue"))).over(same_year).alias("_total_v"),
     )
     year_known = F.col("year").isNotNull()
     divisors = with_divisors.select(
         *FACT_BASE_COLUMNS,
+        *keep,
         "growth_digits",
         "share_digits",
         F.when(year_known & (F.col("_prev_n") == 1), F.col("_prev_v")).alias("_p"),
@@ -211,7 +222,7 @@ def enrich(sliced: DataFrame) -> DataFrame:
         F.col("tradevalue"), F.col("_p"), F.col("growth_digits"), subtract=F.col("_p")
     )
     share = rounded_ratio(F.col("tradevalue"), F.col("_t"), F.col("share_digits"))
-    return divisors.select(*FACT_BASE_COLUMNS, growth.alias("growthrate"), share.alias("percentage"))
+    return divisors.select(*FACT_BASE_COLUMNS, growth.alias("growthrate"), share.alias("percentage"), *keep)
 
 
 def merchandise_trade(raw: DataFrame, rules=SLICE_RULES) -> DataFrame:

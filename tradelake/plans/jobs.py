@@ -11,11 +11,11 @@ source.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelake.operators import catalog, dimensions, facets, facts, profiling, quality, search
+from tradelake.operators import catalog, dimensions, facets, facts, profiling, quality, reports, search
 from tradelake.plans import warehouse as warehouse_plan
 from tradelake.sources import tables
 from tradelake.streaming import search_stream
@@ -242,8 +242,8 @@ def match_product(spark: SparkSession, folder: str) -> DataFrame:
     return search.match_product(tokenize_requests(spark, folder), products)
 
 
-def _resolved(spark: SparkSession, folder: str) -> DataFrame:
-    economies, indicators, products = _dims(spark, folder)
+def _resolved(spark: SparkSession, folder: str, dims=None) -> DataFrame:
+    economies, indicators, products = dims or _dims(spark, folder)
     return search.resolve_requests(_requests(spark, folder), economies, indicators, products)
 
 
@@ -256,8 +256,13 @@ def request_year_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def complete_requests(spark: SparkSession, folder: str) -> DataFrame:
-    economies, indicators, products = _dims(spark, folder)
-    return search.complete_requests(_resolved(spark, folder), economies, indicators, products)
+    dims = _dims(spark, folder)
+    return search.complete_requests(_resolved(spark, folder, dims), *dims)
+
+
+def unmatched_search_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """What users type that the search doesn't know, to decide which names or codes to add."""
+    return search.unmatched_terms(_requests(spark, folder), *_dims(spark, folder))
 
 
 def search_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -394,6 +399,33 @@ def load_warehouse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return loaded
 
 
+def search_stored_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the warehouse, then answer every search from its stored tables alone; a single year means from that year on."""
+    f = read_feeds(spark, folder)
+    target = _target(spark, "warehouse_search")
+    trade, version = warehouse_plan.load_warehouse_quarantine(spark, f.merchandise, f.services, _groups(spark, folder), target)
+    dims = (warehouse_plan.scan_table(spark, target, name, version) for name in ("economies", "indicators", "products"))
+    return search.search_batch(_requests(spark, folder), trade, *dims, open_ended=True)
+
+
+def _accepted_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts that a load with quarantine stores."""
+    f = read_feeds(spark, folder, facts.raw_slices())
+    return warehouse_plan.accepted(warehouse_plan.checked_facts(f.merchandise, f.services))
+
+
+def economy_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.economy_profile(_accepted_facts(spark, folder), _dims(spark, folder)[0])
+
+
+def mirror_trade(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.mirror_trade(_accepted_facts(spark, folder), _dims(spark, folder)[0])
+
+
+def services_long_series(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.services_long_series(_accepted_facts(spark, folder))
+
+
 def write_clustered_trade(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse_plan.write_clustered_trade(spark, _trade(spark, folder), _target(spark, "clustered_trade"))
 
@@ -421,12 +453,11 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse_plan.write_quality_report(spark, warehouse(spark, folder), _target(spark, "quality"))
 
 
-def stream_search_requests(spark: SparkSession, folder: str) -> DataFrame:
+def stream_search_requests(spark: SparkSession, folder: str, run: str = "default") -> DataFrame:
     """Answer the search log as a stream; the results table once it is drained.
 
-    Each call is a new stream with its own results table and checkpoint; a
-    caller that restarts one stream passes the same locations to
-    ``search_stream.start_search_stream``.
+    Results and stream state of a log have a fixed place, so a call after a
+    stop goes on where the last one ended. Another ``run`` starts afresh.
     """
     economies, indicators, products = _dims(spark, folder)
     log_file = tables.table_path(folder, tables.SEARCH_REQUESTS)
@@ -434,7 +465,8 @@ def stream_search_requests(spark: SparkSession, folder: str) -> DataFrame:
     # A file stream source watches a folder or a glob; this glob names the
     # one log file, and new files of the same name pattern join the stream.
     requests_path = log_file[: -len(".parquet") - 1] + "[s].parquet"
-    base = _target(spark, f"search_stream/{uuid.uuid4().hex}")
+    log_name = hashlib.sha256(log_file.encode()).hexdigest()[:16]
+    base = _target(spark, f"search_stream/{log_name}-{run}")
     query = search_stream.start_search_stream(
         spark,
         requests_path,

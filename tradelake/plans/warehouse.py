@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelake.operators import dimensions, facets, facts, quality
+from tradelake.sources.feeds import scan_text_feed
 from tradelake.sources.store import Store, write_clustered
 from tradelake.sources.tables import ECONOMIES_SCHEMA, SCHEMAS, TRADE_SCHEMA, materialize
 
@@ -91,23 +92,30 @@ def quarantine_facts(facts_df: DataFrame) -> DataFrame:
     return facts_df.withColumn("reason", reason)
 
 
+def checked_facts(merchandise: DataFrame, services: DataFrame) -> DataFrame:
+    """All facts with their measures and, in ``reason``, why a row is not to be loaded.
+
+    Growth and share are computed over the rows to be loaded only, so a
+    rejected row is never anyone's previous year or total. Tagging and
+    measuring share one shuffle.
+    """
+    tagged = quarantine_facts(facts.unenriched_facts(merchandise, services))
+    return facts.enrich(tagged, keep=("reason",), counts=F.col("reason").isNull())
+
+
+def accepted(checked: DataFrame) -> DataFrame:
+    """The rows of ``checked_facts`` that a load stores."""
+    return checked.where("reason IS NULL").drop("reason")
+
+
 def load_warehouse_quarantine(
     spark: SparkSession, merchandise: DataFrame, services: DataFrame, groups: DataFrame, target: str
 ) -> tuple[DataFrame, str]:
     """Load every fact that passes, setting the rest aside with a reason.
 
-    Growth and share are computed over the loaded rows only, so a rejected
-    row is never anyone's previous year or total. Returns the stored trade
-    table as read back, and the version written.
+    Returns the stored trade table as read back, and the version written.
     """
-    sliced = facts.unenriched_facts(merchandise, services)
-    tagged = materialize(quarantine_facts(sliced))
-    rejected = tagged.where(F.col("reason").isNotNull()).select(*facts.FACT_BASE_COLUMNS, "reason")
-    # A checkpoint does not carry the partitioning forward, so the kept rows
-    # are hash-partitioned once more on the shared window prefix; both
-    # windows then reuse that single shuffle.
-    kept = facts.prepartition_series(tagged.where(F.col("reason").isNull()).drop("reason"))
-    loaded = materialize(facts.enrich(kept))
+    checked = materialize(checked_facts(merchandise, services))
     economies, indicators, products = build_dimensions(merchandise, services, groups)
     store = Store(spark, target)
     version = store.publish(
@@ -115,14 +123,50 @@ def load_warehouse_quarantine(
             "indicators": indicators,
             "products": products,
             "economies": economies,
-            "trade": loaded,
-            "quarantine": rejected,
+            "trade": accepted(checked),
+            "quarantine": checked.where("reason IS NOT NULL").select(*facts.FACT_BASE_COLUMNS, "reason"),
         },
         writers={"trade": write_clustered},
     )
     return store.read("trade", TRADE_SCHEMA, version), version
 
 
+def load_warehouse_csv(
+    spark: SparkSession, merchandise_path: str, services_path: str, groups: DataFrame, target: str, *, multiline: bool, encoding: str = "UTF-8"
+) -> tuple[DataFrame, str]:
+    """``load_warehouse_quarantine`` from the two feeds as delivered, in CSV files.
+
+    Each location is a file or a folder of files; see ``scan_text_feed``.
+    """
+    merchandise, services = (
+        scan_text_feed(spark, path, multiline=multiline, encoding=encoding) for path in (merchandise_path, services_path)
+    )
+    return load_warehouse_quarantine(spark, merchandise, services, groups, target)
+
+
+def fold_delivery(spark: SparkSession, delivered: DataFrame, target: str, onto: str | None) -> tuple[DataFrame, str]:
+    """Store a delivery of facts (``facts.unenriched_facts``) on top of an earlier version.
+
+    An accepted row replaces the stored row of its key or is added; a rejected
+    row changes nothing but joins the quarantine. Growth and share follow the
+    rows finally stored. ``onto`` is the version to revise, None for the first
+    delivery. A version is visible only once it is complete, so a stopped run
+    is simply repeated, and a delivery applied twice changes nothing.
+    """
+    key = ["icode", "rcode", "pcode", "procode", "year"]
+    base = [*facts.FACT_BASE_COLUMNS, "slice_class"]
+    store = Store(spark, target)
+    tagged = materialize(quarantine_facts(delivered).select(*base, "reason"))
+    rows = tagged.where("reason IS NULL").select(*base)
+    rejected = tagged.where("reason IS NOT NULL").select(*facts.FACT_BASE_COLUMNS, "reason")
+    if onto is not None:
+        rows = store.read("facts", version=onto).join(rows.select(*key), key, "left_anti").select(*base).unionByName(rows)
+        rejected = store.read("quarantine", version=onto).unionByName(rejected)
+    version = store.publish({"facts": rows, "quarantine": rejected.distinct()})
+    measured = facts.enrich(facts.with_slice_attributes(facts.prepartition_series(store.read("facts", version=version))))
+    return measured, version
+
+
 def write_clustered_trade(spark: SparkSession, trade: DataFrame, target: str) -> DataFrame:
     """Store the facts laid out for lookups and return them read back."""
     store = Store(spark, target)

@@ -64,37 +64,6 @@ def _decode_cp1252(col: Column) -> Column:
     return F.translate(col, src, dst)
 
 
-def _read_text_table(spark: SparkSession, path: str, encoding: str, multiline: bool) -> DataFrame:
-    enc = encoding.lower()
-    cp1252 = enc in _CP1252_NAMES
-    reader = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("multiLine", multiline)
-        .option("escape", '"')
-        .option("encoding", "ISO-8859-1" if cp1252 else encoding)
-    )
-    df = reader.csv(path)
-    if cp1252:
-        df = df.select([_decode_cp1252(F.col(f"`{c}`")).alias(c) for c in df.columns])
-    return df
-
-
-def read_raw(
-    spark: SparkSession, path: str, encoding: str = "UTF-8", multiline: bool = True
-) -> DataFrame:
-    """Read a feed stored either as CSV text or as a Parquet table of strings.
-
-    ``multiline`` lets a quoted field hold line breaks. Such files cannot be
-    split between tasks, so a feed known to have none, delivered as very
-    large single files, reads faster with ``multiline=False``.
-    """
-    lowered = path.lower().rstrip("/")
-    if lowered.endswith(".csv") or lowered.endswith(".csv.gz") or lowered.endswith(".txt"):
-        return _read_text_table(spark, path, encoding, multiline)
-    return spark.read.parquet(path)
-
-
 def select_raw(df: DataFrame, where: Column | None = None) -> DataFrame:
     """The twenty raw columns by name, as text, with empty fields as NULL.
 
@@ -109,20 +78,29 @@ def select_raw(df: DataFrame, where: Column | None = None) -> DataFrame:
     return df.select([empty_to_null(F.col(c).cast("string")).alias(c) for c in RAW_COLUMNS])
 
 
-def scan_merchandise(
-    spark: SparkSession, path: str, encoding: str = "UTF-8", multiline: bool = True
-) -> DataFrame:
-    """The merchandise feed, twenty text columns bound by header name."""
-    return select_raw(read_raw(spark, path, encoding, multiline))
-
+def scan_text_feed(spark: SparkSession, path: str, *, multiline: bool, encoding: str = "UTF-8") -> DataFrame:
+    """A feed delivered as CSV, one file or a folder of files that share one header.
 
-def scan_services(
-    spark: SparkSession, path: str, encoding: str = "UTF-8", multiline: bool = True
-) -> DataFrame:
-    """The services feed; padded codes such as ``007`` keep their zeros.
-
-    ``encoding`` names the character set of a text feed; ``cp1252`` is read
-    as ISO-8859-1 and the 0x80-0x9F block is then mapped to cp1252.
+    Padded codes such as ``007`` keep their zeros. ``multiline`` says whether
+    quoted fields may hold line breaks: such files are read by one task each,
+    others are split between tasks. A line with too few or too many fields,
+    such as half of a broken row, or a file with another header stops the
+    read with an error. ``cp1252`` is read as ISO-8859-1 and the 0x80-0x9F
+    block is then mapped to cp1252.
     """
-    return select_raw(read_raw(spark, path, encoding, multiline))
-
+    cp1252 = encoding.lower() in _CP1252_NAMES
+    reader = spark.read.options(
+        header=True,
+        inferSchema=False,
+        multiLine=multiline,
+        escape='"',
+        encoding="ISO-8859-1" if cp1252 else encoding,
+        mode="FAILFAST",
+        enforceSchema=False,
+        # Without pruning every line's fields are counted.
+        columnPruning=False,
+    )
+    df = reader.csv(path)
+    if cp1252:
+        df = df.select([_decode_cp1252(F.col(f"`{c}`")).alias(c) for c in df.columns])
+    return select_raw(df)
