@@ -7,15 +7,16 @@ only drops what cannot be linked:
 1. Documents with equal sets form a class; one member stands for it.
 2. A document most of whose shingles occur in no other document can't have a
    partner. Shingles are counted in packed arrays, hashed over the tasks.
-3. For the few that remain, a grouped prefix join: in a fixed order of
-   shingles, linked documents share one among their first fifth. Documents
+3. For the few that remain, a grouped prefix join: with the rarest shingles
+   first, linked documents share one among their first fifth. Documents
    with the same prefix and size form a group, groups meet in their prefix
    shingles, and only pairs of groups whose sizes allow a link are expanded
    and verified.
 
 Large groups of near copies would meet in all pairs. So everybody in a
 shingle's bucket is first compared with one central document, and afterwards
-only pairs that are not yet in one component are looked at.
+only pairs that are not yet in one component are looked at. A copy with many
+changes of its own has them first in its order, and so meets nobody.
 """
 
 from __future__ import annotations
@@ -162,17 +163,72 @@ def read_sets(docs: DataFrame, text: str) -> DataFrame:
 
 
 def read_prefixes(sets: DataFrame) -> DataFrame:
-    """Add the prefix: in ascending order, as many elements as can all be missing in a partner, and one more."""
-    kept = [f for f in sets.schema.fields if f.name != "elements"]
+    """(doc, size, shared, prefix): how many elements other sets have too, and the rarest elements first, as many as can all be missing in a partner, and one more.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            lists = [s[: len(s) - (4 * len(s) + 4) // 5 + 1].view(np.int64) for s in packed_sets(b.column("elements"))]
-            offsets = np.cumsum([0, *map(len, lists)]).astype(np.int32)
-            prefix = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(lists)))
-            yield pa.RecordBatch.from_arrays([*(b.column(f.name) for f in kept), prefix], [*(f.name for f in kept), "prefix"])
+    Frequencies are counted like shared elements, in packed arrays, so a block
+    of documents sends a frequent element once.
+    """
+    names = ["block", "shard", "elements", "counts"]
+    schema = T.StructType([T.StructField(n, k) for n, k in zip(names, (T.LongType(), T.IntegerType(), T.BinaryType(), T.BinaryType()))])
 
-    return sets.mapInArrow(run, T.StructType([*kept, T.StructField("prefix", T.ArrayType(T.LongType()))]))
+    def rows(block: int, shard: np.ndarray, elements: list[bytes], counts: list[bytes]) -> pa.RecordBatch:
+        columns = [np.full(len(shard), block), shard.astype(np.int32)]
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(elements, pa.binary()), pa.array(counts, pa.binary())], names)
+
+    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each distinct element of a block goes to its shard; the sets go along under a negative shard."""
+        block = TaskContext.get().partitionId() << 32
+        for b in arrow_text.blocks(batches, "elements"):
+            docs = b.column("doc").to_numpy().astype(np.int64)
+            yield rows(block, np.full(b.num_rows, -1 - block % SHARDS), b.column("elements").to_pylist(), [d.tobytes() for d in docs])
+            every, n = np.unique(np.concatenate(packed_sets(b.column("elements"))), return_counts=True)
+            edges = np.searchsorted(every >> np.uint64(52), np.arange(SHARDS + 1, dtype=np.uint64))
+            full = np.flatnonzero(np.diff(edges))
+            cut = list(zip(edges[full].tolist(), edges[full + 1].tolist()))
+            yield rows(block, full, [every[i:j].tobytes() for i, j in cut], [n[i:j].astype(np.uint32).tobytes() for i, j in cut])
+            block += 1
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace a block's counts by those of all blocks; the block still knows its elements."""
+        held = []
+        for b in batches:
+            facts = pc.less(b.column("shard"), 0)
+            yield b.filter(facts)
+            held.append(b.filter(pc.invert(facts)))
+        parts = [x for b in held for x in packed_sets(b.column("elements"))]
+        if not parts:
+            return
+        _, which = np.unique(np.concatenate(parts), return_inverse=True)
+        n = np.concatenate([np.frombuffer(x, np.uint32) for b in held for x in b.column("counts").to_pylist()])
+        total = np.minimum(np.bincount(which, n), 2**32 - 1).astype(np.uint32)[which]
+        ends = np.cumsum([len(x) for x in parts])
+        counts = iter([x.tobytes() for x in np.split(total, ends[:-1])])
+        for b in held:
+            sums = pa.array([next(counts) for _ in range(b.num_rows)], pa.binary())
+            yield pa.RecordBatch.from_arrays([b.column("block"), b.column("shard"), pa.nulls(b.num_rows, pa.binary()), sums], names)
+
+    kind = sets.schema["doc"].dataType
+    result = T.StructType([*(T.StructField(n, T.LongType()) for n in ("doc", "size", "shared")), T.StructField("prefix", T.ArrayType(T.LongType()))])
+
+    def cut(table: pa.Table) -> pa.Table:
+        is_set = pc.less(table.column("shard"), 0)
+        counted, own = table.filter(pc.invert(is_set)).sort_by("shard"), table.filter(is_set)
+        found = packed_sets(own.column("elements"))
+        # Shards follow the order of elements, so their counts do too.
+        every = np.unique(np.concatenate(found))
+        total = np.frombuffer(b"".join(counted.column("counts").to_pylist()), np.uint32)
+        prefixes, shared = [], []
+        for s in found:
+            n = total[np.searchsorted(every, s)]
+            shared.append(int((n > 1).sum()))
+            prefixes.append(s[np.argsort(n, kind="stable")[: len(s) - (4 * len(s) + 4) // 5 + 1]].view(np.int64))
+        offsets = pa.array(np.cumsum([0, *map(len, prefixes)]).astype(np.int32))
+        docs = np.frombuffer(b"".join(own.column("counts").to_pylist()), np.int64)
+        facts = [pa.array(docs), pa.array([len(s) for s in found], pa.int64()), pa.array(shared, pa.int64())]
+        return pa.Table.from_arrays([*facts, pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(prefixes)))], result.names)
+
+    sent = sets.select("doc", "elements").mapInArrow(scatter, schema).repartition("shard")
+    return sent.mapInArrow(add_up, schema).groupBy("block").applyInArrow(cut, result).withColumn("doc", F.col("doc").cast(kind))
 
 
 def can_link(size_a: Column, shared_a: Column, size_b: Column) -> Column:
@@ -180,9 +236,14 @@ def can_link(size_a: Column, shared_a: Column, size_b: Column) -> Column:
     return (5 * F.least(shared_a, size_b) >= 4 * (size_a + size_b - F.least(shared_a, size_b))) & (5 * size_a >= 4 * size_b)
 
 
+def early_enough(size: Column, place: Column, size_b: Column) -> Column:
+    """Whether enough elements for a link follow if the first common one is at this place (from 1)."""
+    return 9 * (size - place + 1) >= 4 * (size + size_b)
+
+
 def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
-    side = lambda s: sets.select(F.col("doc").alias(s), F.col("size").alias(f"size_{s}"), F.col("elements").alias(f"elements_{s}"))
+    side = lambda s: sets.select(F.col("doc").alias(s), F.expr("length(elements) div 8").alias(f"size_{s}"), F.col("elements").alias(f"elements_{s}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,8 +258,8 @@ def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def link_documents(sets: DataFrame) -> DataFrame:
-    """Links that connect all components of distinct sets (doc, size, shared, elements)."""
-    members = read_prefixes(sets).withColumn("group", F.xxhash64("size", "prefix"))
+    """Links that connect all components of distinct sets (doc, elements)."""
+    members = read_prefixes(sets).where("5 * shared >= 4 * size").withColumn("group", F.xxhash64("size", "prefix"))
     members = stored(members, "prefixes")
     center = F.max_by(F.struct("doc", "size", "shared"), F.struct(F.col("shared") / F.col("size"), -F.col("doc")))
     groups = members.groupBy("group", "size").agg(F.first("prefix").alias("prefix"), F.max("shared").alias("shared"), center.alias("center"))
@@ -220,21 +281,22 @@ def link_documents(sets: DataFrame) -> DataFrame:
     # The rest: pairs in a bucket that may be linked but lie in different components.
     placed = members.join(labels.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     open_buckets = met.select("element", "group", "least")
-    entries = placed.join(open_buckets, "group").select("element", "least", "doc", "size", "shared", "component", "prefix")
+    entries = placed.join(open_buckets, "group").select("element", "least", "doc", "size", "shared", "component", F.array_position("prefix", F.col("element")).alias("place"))
     low = F.greatest(F.col("least"), F.ceil(F.col("size") * 0.8))
-    entries = stored(entries.where(can_link(F.col("size"), F.col("shared"), low)).drop("least"), "open-postings")
+    useful = can_link(F.col("size"), F.col("shared"), low) & early_enough(F.col("size"), F.col("place"), low)
+    entries = stored(entries.where(useful).drop("least"), "open-postings")
     parts = entries.groupBy("element", "component").agg(F.count("*").alias("n"))
     largest = parts.groupBy("element").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("parts"))
     mixed = largest.where("parts > 1").drop("parts")
     left = entries.join(mixed, "element").where("component != largest")
-    other = entries.toDF("element", "b", "size_b", "shared_b", "component_b", "prefix_b")
+    other = entries.toDF("element", "b", "size_b", "shared_b", "component_b", "place_b")
     possible = (
         can_link(F.col("size"), F.col("shared"), F.col("size_b"))
         & can_link(F.col("size_b"), F.col("shared_b"), F.col("size"))
+        & early_enough(F.col("size"), F.col("place"), F.col("size_b"))
+        & early_enough(F.col("size_b"), F.col("place_b"), F.col("size"))
         & (F.col("component") != F.col("component_b"))
         & ((F.col("component_b") == F.col("largest")) | (F.col("doc") < F.col("b")))
-        # A pair with several common elements is met at the first of them only.
-        & (F.array_min(F.array_intersect("prefix", "prefix_b")) == F.col("element"))
     )
     rest = left.join(other, "element").where(possible).select(F.col("doc").alias("a"), "b")
     return links.unionByName(verify(rest.distinct(), sets))
@@ -255,9 +317,6 @@ def link_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     classes = stored(classes, "classes")
     chosen = classes.where("5 * shared >= 4 * size").select("doc")
     sets = stored(read_sets(docs.join(chosen, "doc", "left_semi").dropDuplicates(["doc"]), "text"), "sets")
-    # Counted again among classes only, fewer elements are shared.
-    shared = count_shared(sets, "doc", "elements", packed_sets).where("5 * shared >= 4 * size")
-    sets = stored(sets.join(shared.select("doc", "size", "shared"), "doc"), "candidates")
     labels = connected_components(link_documents(sets)).select(F.col("node").alias("class"), "component")
     named = classes.select("low", "high", "size", F.col("doc").alias("class")).join(labels, "class", "left")
     found = facts.join(named, ["low", "high", "size"], "left")
