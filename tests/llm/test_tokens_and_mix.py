@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tradelake.llm import chat, mixing, pieces, token_files
 
-ODD = ["", None, "  ", "Hello  world, hello world", "é \U0001f600 x́", "<|endoftext|> a", "la " * 300, "\n\ttabs\n", "日本語 テスト"]
+ODD = ["", None, "  ", "Hello  world, hello world", "é \U0001f600 x́", "<|endoftext|> a", "la " * 300, "\n\ttabs\n", "日本語 テスト", "a\x01b \x01 c"]
 
 
 @pytest.fixture(scope="module")
