@@ -77,6 +77,12 @@ def test_components_match_all_pairs(spark, seed):
         for _ in range(r.randrange(4)):
             words[r.randrange(len(words))] = f"new{r.randrange(5)}"
         rows.append(" ".join(words))
+    # Four openings before bodies that differ in two words: the first and last body are linked only through the second.
+    for k in range(4):
+        for one, two in (("r", "x"), ("q", "x"), ("q", "y")):
+            body = [f"c{i}" for i in range(66)]
+            body[20], body[45] = one, two
+            rows.append(" ".join([f"o{k}w{i}" for i in range(20)] + body))
     sets = [shingles(t) for t in rows]
     label = list(range(len(rows)))
     for i, a in enumerate(sets):

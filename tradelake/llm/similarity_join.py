@@ -262,14 +262,18 @@ def link_documents(sets: DataFrame) -> DataFrame:
     members = read_prefixes(sets).where("5 * shared >= 4 * size").withColumn("group", F.xxhash64("size", "prefix"))
     members = stored(members, "prefixes")
     center = F.max_by(F.struct("doc", "size", "shared"), F.struct(F.col("shared") / F.col("size"), -F.col("doc")))
-    groups = members.groupBy("group", "size").agg(F.first("prefix").alias("prefix"), F.max("shared").alias("shared"), center.alias("center"))
-    postings = groups.select("group", "size", "shared", "center", F.explode("prefix").alias("element"))
+    groups = members.groupBy("group", "size").agg(
+        F.first("prefix").alias("prefix"), F.max("shared").alias("shared"), center.alias("center"), F.count("*").alias("members")
+    )
+    postings = groups.select("group", "size", "shared", "center", "members", F.posexplode("prefix").alias("place", "element"))
     buckets = postings.groupBy("element").agg(
         F.sum(F.lit(1)).alias("n"),
+        F.max(F.expr("place = 0 AND members > 1")).alias("inside"),
         F.min("size").alias("least"),
         F.max_by("center", F.struct(F.col("center.shared") / F.col("center.size"), -F.col("center.doc"))).alias("hub"),
     )
-    met = stored(postings.join(buckets.where("n > 1"), "element"), "postings")
+    # Members of one group share their whole prefix, so its first element is enough for them to meet.
+    met = stored(postings.drop("members", "place").join(buckets.where("n > 1 OR inside").drop("inside"), "element"), "postings")
 
     # Everybody against the most typical document of all its buckets, and a group's members against their own.
     typical = F.max_by("hub.doc", F.struct(F.col("hub.shared") / F.col("hub.size"), -F.col("hub.doc")))
