@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import base64
 import random
 from collections import Counter
 
 import pytest
+import zstandard
 
 from tradelake.llm import compression_rules, perplexity, similarity_join
 
@@ -47,6 +49,16 @@ def test_rules_reject_repetition_and_noise_only(spark):
     assert kept.columns == ["doc_id", "text", "lang", "size"]
 
 
+def is_kept(text):
+    return compression_rules.compression(text, compression_rules.Rules(), zstandard.ZstdCompressor(level=3))[2]
+
+
+@pytest.mark.parametrize("size", [200, 300, 500, 1000, 1500, 2047, 2048, 4000, 16000, 60000, 400000])
+def test_rules_reject_base64_of_any_length(size):
+    # Random bytes, made up for the test.
+    assert not is_kept(base64.encodebytes(random.Random(size).randbytes(size)).decode()[:size])
+
+
 def test_perplexity_tells_symbols_from_prose(spark):
     rows = [*texts(40, low=100, high=200), "%%% ||| $$$ " * 60, "", None]
     table = docs(spark, rows)

@@ -34,12 +34,14 @@ class Band:
 
 
 # Frame headers weigh on short data, and longer data shares more with its own past.
+# The upper limits lie below the ratios of base64, which fall with its length towards 0.754.
 BANDS = (
     Band(128, 0.0, float("inf")),
-    Band(512, 0.36, 1.05),
-    Band(2048, 0.30, 0.90),
-    Band(16384, 0.24, 0.80),
-    Band(float("inf"), 0.18, 0.76),
+    Band(256, 0.36, 0.93),
+    Band(512, 0.36, 0.84),
+    Band(2048, 0.30, 0.75),
+    Band(16384, 0.24, 0.72),
+    Band(float("inf"), 0.18, 0.72),
 )
 
 
