@@ -59,6 +59,15 @@ def test_rules_reject_base64_of_any_length(size):
     assert not is_kept(base64.encodebytes(random.Random(size).randbytes(size)).decode()[:size])
 
 
+def test_rules_judge_the_end_of_a_text():
+    r = random.Random(5)
+    prose = texts(1, low=400, high=401)[0][:2048].ljust(2048, "x")
+    # Made-up noise.
+    noise = "".join(chr(r.randrange(33, 127)) for _ in range(1990))
+    assert is_kept(prose) and is_kept(prose + prose[::-1][:1990])
+    assert not is_kept(prose + noise) and not is_kept(noise + prose)
+
+
 def test_perplexity_tells_symbols_from_prose(spark):
     rows = [*texts(40, low=100, high=200), "%%% ||| $$$ " * 60, "", None]
     table = docs(spark, rows)

@@ -3,7 +3,8 @@
 Ordinary prose compresses to a narrow band of ratios that depends on its
 length. Text below the band repeats itself; text above it is noise such as
 encoded binary data. The ratio is taken over the whole text and over chunks
-of a fixed size, so that a long text cannot hide a bad half behind a good one.
+of a fixed size and what is left at the end, so that a long text cannot hide a
+bad half behind a good one.
 """
 
 from __future__ import annotations
@@ -52,8 +53,8 @@ class Rules:
     A text fails the base rules with fewer than ``min_words`` words, or when
     more than ``max_repeat_percent`` per cent of its words lie in five-word
     windows that occur twice or more in it. It fails the bands when its own
-    ratio, or that of more than ``max_bad_chunks`` of its full chunks, lies
-    outside the band for that size.
+    ratio, or that of chunks with more than ``max_bad_chunks`` of its bytes,
+    lies outside the band for that size. The last chunk may be a short one.
     """
 
     min_words: int = 10
@@ -113,16 +114,18 @@ def in_band(size: int, ratio: float, bands: tuple[Band, ...]) -> bool:
 
 
 def compression(text: str | None, rules: Rules, packer: zstandard.ZstdCompressor) -> tuple[float, float, bool]:
-    """The whole text's ratio, the share of its full chunks outside their band, and the verdict."""
+    """The whole text's ratio, the share of its bytes in chunks outside their band, and the verdict."""
     data = (text or "").encode()
     if not data:
         return 0.0, 0.0, False
     ratio = len(packer.compress(data)) / len(data)
-    size = rules.chunk_bytes
-    starts = range(0, len(data) - size + 1, size)
-    bad = sum(not in_band(size, len(packer.compress(data[i : i + size])) / size, rules.bands) for i in starts)
-    share = bad / max(1, len(starts))
-    return ratio, share, in_band(len(data), ratio, rules.bands) and share <= rules.max_bad_chunks
+    good = in_band(len(data), ratio, rules.bands)
+    if len(data) <= rules.chunk_bytes:
+        return ratio, float(not good), good
+    chunks = [data[i : i + rules.chunk_bytes] for i in range(0, len(data), rules.chunk_bytes)]
+    bad = sum(len(c) for c in chunks if not in_band(len(c), len(packer.compress(c)) / len(c), rules.bands))
+    share = bad / len(data)
+    return ratio, share, good and share <= rules.max_bad_chunks
 
 
 def measure(texts: pa.Array, rules: Rules, packer: zstandard.ZstdCompressor) -> list[pa.Array]:
