@@ -40,6 +40,13 @@ def test_main_text_leaves_out_the_rest(spark):
     assert {r.page_id: r.text for r in main_text.extract(df).collect()} == {1: "A & B First part. Second <part>.", 2: "", 3: ""}
 
 
+def test_icons_and_unclosed_buttons_hide_no_text():
+    article = "<article><h1>A title</h1><p>First part of the text.</p><p>Second part.</p></article>"
+    for before in ('<svg class="icon"/>', "<math/>", "<div><button>Menu</div>", "<div><svg><path/></div>", "<div><button><div>Menu</div>more</button></div>"):
+        page = f"<body>{before}{article}"
+        assert main_text.extract_texts([page], main_text.train()) == ["A title First part of the text. Second part."], before
+
+
 def test_neighbours_match_brute_force_and_skip_bad_vectors(spark):
     rng = np.random.default_rng(4)
     vectors = rng.standard_normal((700, 16)).round(3)

@@ -60,7 +60,7 @@ class Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if self.silent or tag in SILENT:
-            if tag in SILENT:
+            if tag in SILENT or (tag in TAGS and tag not in VOID):
                 self.silent.append(tag)
             return
         if tag == "a":
@@ -85,14 +85,23 @@ class Page(HTMLParser):
             self.open.append(len(self.tags) - 1)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
-        # In HTML a closing slash has no meaning.
-        self.handle_starttag(tag, attrs)
+        # In HTML a closing slash has a meaning only for these two.
+        if tag not in ("svg", "math"):
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if self.silent:
-            if tag in self.silent:
+            if tag in SILENT and tag in self.silent:
                 del self.silent[self.silent.index(tag) :]
-            return
+                return
+            if tag in self.silent:
+                # A block inside the silent part.
+                del self.silent[len(self.silent) - 1 - self.silent[::-1].index(tag) :]
+                return
+            if "template" in self.silent or all(self.tags[i] != tag for i in self.open[1:]):
+                return
+            # A block around the silent part closes, and ends it.
+            self.silent = []
         if tag == "a":
             self.link = 0
         if tag in TAGS and tag != "body":
