@@ -78,6 +78,13 @@ def test_perplexity_tells_symbols_from_prose(spark):
     assert got[41].perplexity is None and got[41].kept and got[42].kept
 
 
+def test_perplexity_judges_languages_with_short_trusted_texts_only(spark):
+    table = docs(spark, [*texts(60, low=20, high=50), "%%% ||| $$$ " * 60])
+    got = {r.doc_id: r for r in perplexity.classify(table, table.where("doc_id < 50").select("doc_id")).collect()}
+    assert max(got[i].chars for i in range(50)) < 500
+    assert all(got[i].kept for i in range(60)) and not got[60].kept
+
+
 def test_perplexity_without_trusted_text_keeps_all(spark):
     table = docs(spark, texts(5))
     assert all(r.kept for r in perplexity.classify(table, table.where("false").select("doc_id")).collect())

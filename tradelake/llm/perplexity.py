@@ -206,9 +206,9 @@ def classify(
     """Judge every document by its perplexity: (key, lang, chars, perplexity, threshold, kept), one row per input row.
 
     ``trusted`` has the keys of documents to learn from. A language's
-    threshold is ``margin`` times the given quantile of its trusted documents
-    of 500 characters or more. Shorter texts vary more, so for them it grows
-    with 1 / sqrt(characters). NULL
+    threshold is ``margin`` times the given quantile of its trusted documents.
+    Texts of fewer than 500 characters vary more, so for them it grows with
+    1 / sqrt(characters), and the quantile is taken without that growth. NULL
     languages count as one language, the empty string. Documents without
     text, or in a language without trusted text, can't be judged: their
     perplexity or threshold is NULL and they are kept.
@@ -219,8 +219,8 @@ def classify(
     scores = stored(score_blocks(blocks, model, key), "perplexities")
     unscored = blocks.where("shard = 0").join(model.select("lang").distinct(), "lang", "left_anti")
     rest = unscored.select(F.explode("keys").alias(key), "lang").selectExpr(key, "lang", "CAST(NULL AS LONG) chars", "CAST(NULL AS DOUBLE) perplexity")
-    limit = F.percentile_approx("perplexity", F.lit(quantile), 10000) * margin
-    limits = scores.where("chars >= 500").join(trusted, key, "left_semi").groupBy("lang").agg(limit.alias("limit"))
     longer = F.greatest(F.lit(1.0), F.sqrt(500 / F.greatest(F.col("chars"), F.lit(1))))
+    limit = F.percentile_approx(F.col("perplexity") / longer, F.lit(quantile), 10000) * margin
+    limits = scores.join(trusted, key, "left_semi").groupBy("lang").agg(limit.alias("limit"))
     judged = scores.unionByName(rest).join(limits, "lang", "left").withColumn("threshold", F.col("limit") * longer)
     return judged.select(key, "lang", "chars", "perplexity", "threshold", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)).alias("kept"))
