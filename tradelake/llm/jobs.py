@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradelake.llm import chat, compression_rules, main_text, mixing, neighbours, perplexity, pieces, similarity_join, token_files, warc
+from tradelake.llm import byte_pairs, centroids, chat, compression_rules, main_text, mixing, neighbours, perplexity, pieces, similarity_join, token_files, warc
 from tradelake.llm.stored import fresh_path, stored
 from tradelake.sources.tables import read_input
 
@@ -107,3 +107,23 @@ def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Shingles and group of near duplicates of every document."""
     return similarity_join.link_near_duplicates(read_input(spark, folder, "documents"))
+
+
+def cluster_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector, with what its centroid is and how well all vectors fit."""
+    found = centroids.cluster(read_input(spark, folder, "embeddings"))
+    values = F.array_join(F.transform("centroid", lambda v: v.cast("string")), ",")
+    total = F.try_sum("inertia").over(Window.partitionBy())
+    described = found.centroids.select("cluster", F.col("inertia").alias("cluster_inertia"), total.alias("inertia"), F.sha2(values, 256).alias("centroid_sha256"))
+    return found.assigned.join(F.broadcast(described), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def encode_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-level BPE of every document: digests of its ids and of the bytes that they decode to."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    encoded = byte_pairs.encode(read_input(spark, folder, "documents").select("doc_id", "text"), ranks)
+    decimal = F.array_join(F.col("ids").cast("array<string>"), " ")
+    described = encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2(decimal, 256).alias("ids_sha256"))
+    return byte_pairs.decode(described, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("bytes", 256).alias("decoded_sha256"))
