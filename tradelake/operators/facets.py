@@ -74,6 +74,65 @@ def facets_as_json(facet_tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+# What each choice list of the filter screen offers, and the selections it depends on.
+CHOICES = {
+    "reporters": ("rcode", ["pcode"]),
+    "partners": ("pcode", ["rcode"]),
+    "indicators": ("icode", ["rcode", "pcode"]),
+    "categories": ("procode", ["rcode", "pcode", "icode"]),
+}
+SELECTION = ["rcode", "pcode", "icode"]
+
+
+def count_choices(trade: DataFrame) -> DataFrame:
+    """Every code on every choice list with its number of facts: (drop_down, rcode, pcode, icode, code, facts).
+
+    Selections that a list doesn't depend on are NULL.
+    """
+    series = trade.groupBy("icode", "rcode", "pcode", "procode").agg(F.count("*").alias("facts"))
+    offers = [
+        F.struct(F.lit(name).alias("drop_down"), *((F.col(c) if c in on else F.lit(None).cast("string")).alias(c) for c in SELECTION), F.col(code).alias("code"))
+        for name, (code, on) in CHOICES.items()
+    ]
+    offered = series.select(F.explode(F.array(*offers)).alias("o"), "facts").select("o.*", "facts").where("code IS NOT NULL")
+    return offered.groupBy("drop_down", *SELECTION, "code").agg(F.sum("facts").alias("facts"))
+
+
+def revise_choices(choices: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Choices once the facts ``before`` are replaced by ``after``; a code without facts left is no longer offered."""
+    less = count_choices(before).withColumn("facts", -F.col("facts"))
+    moved = choices.unionByName(less).unionByName(count_choices(after))
+    return moved.groupBy("drop_down", *SELECTION, "code").agg(F.sum("facts").alias("facts")).where("facts > 0")
+
+
+def offered_choices(selections: DataFrame, choices: DataFrame, economies: DataFrame, indicators: DataFrame, products: DataFrame) -> DataFrame:
+    """What each drop-down offers for every selection (rid, pid, icode) made, with labels.
+
+    NULL counts as -1, unset. Without a partner all reporting economies are
+    offered, without a reporter all partners; the other lists are empty then.
+    """
+    fields = {"rcode": "rid", "pcode": "pid", "icode": "icode"}
+    made = selections.select(*(F.coalesce(f, F.lit("-1")).alias(c) for c, f in fields.items())).distinct()
+    economy = _lowest_label(economies, "ecode", "ename")
+    labels = {"indicators": _lowest_label(indicators, "icode", "indicator"), "categories": _lowest_label(products, "procode", "product")}
+    out = None
+    for name, (_, on) in CHOICES.items():
+        asked = made.select(*on).distinct()
+        offers = choices.where(F.col("drop_down") == name).select(*on, "code").join(asked, on, "left_semi")
+        if name in ("reporters", "partners"):
+            every = economies.where("is_reporter" if name == "reporters" else "is_partner").select(F.col("ecode").alias("code")).distinct()
+            unset = every.withColumn(on[0], F.lit("-1")).join(asked, on, "left_semi")
+            offers = offers.where(F.col(on[0]) != "-1").unionByName(unset)
+        else:
+            for c in on:
+                offers = offers.where(F.col(c) != "-1")
+        named = offers.join(labels.get(name, economy), "code", "left")
+        shown = [(F.col(c) if c in on else F.lit(None).cast("string")).alias(f) for c, f in fields.items()]
+        part = named.select(F.lit(name).alias("drop_down"), *shown, "code", "label")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def year_bounds(trade: DataFrame) -> DataFrame:
     """The earliest and latest fact year."""
     return trade.agg(F.min("year").alias("min_year"), F.max("year").alias("max_year"))

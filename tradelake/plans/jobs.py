@@ -408,6 +408,14 @@ def search_stored_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return search.search_batch(_requests(spark, folder), trade, *dims, open_ended=True)
 
 
+def filter_screen_choices(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the warehouse, then look up what the filter screen offers for every selection that users made."""
+    f = read_feeds(spark, folder)
+    target = _target(spark, "warehouse_choices")
+    _, version = warehouse_plan.load_warehouse_quarantine(spark, f.merchandise, f.services, _groups(spark, folder), target)
+    return warehouse_plan.filter_choices(spark, target, _requests(spark, folder), version)
+
+
 def _accepted_facts(spark: SparkSession, folder: str) -> DataFrame:
     """The facts that a load with quarantine stores."""
     f = read_feeds(spark, folder, facts.raw_slices())
