@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.functions.expressions import empty_to_null
+from tradelake.sources.text_records import read_records
 
 # The twenty raw columns the load uses, in the order this library outputs them.
 RAW_COLUMNS = (
@@ -82,25 +83,29 @@ def scan_text_feed(spark: SparkSession, path: str, *, multiline: bool, encoding:
     """A feed delivered as CSV, one file or a folder of files that share one header.
 
     Padded codes such as ``007`` keep their zeros. ``multiline`` says whether
-    quoted fields may hold line breaks: such files are read by one task each,
-    others are split between tasks. A line with too few or too many fields,
-    such as half of a broken row, or a file with another header stops the
-    read with an error. ``cp1252`` is read as ISO-8859-1 and the 0x80-0x9F
-    block is then mapped to cp1252.
+    quoted fields may hold line breaks; finding records then takes a pass over
+    the text more (``text_records``). Large files are split between tasks
+    either way. A record with too few or too many fields, such as half of a
+    broken row, or a file with another header stops the read with an error.
+    ``cp1252`` is read as ISO-8859-1 and the 0x80-0x9F block is then mapped to
+    cp1252.
     """
     cp1252 = encoding.lower() in _CP1252_NAMES
-    reader = spark.read.options(
-        header=True,
-        inferSchema=False,
-        multiLine=multiline,
-        escape='"',
-        encoding="ISO-8859-1" if cp1252 else encoding,
-        mode="FAILFAST",
-        enforceSchema=False,
-        # Without pruning every line's fields are counted.
-        columnPruning=False,
-    )
-    df = reader.csv(path)
+    charset = "ISO-8859-1" if cp1252 else encoding
+    if multiline:
+        df = read_records(spark, path, charset)
+    else:
+        reader = spark.read.options(
+            header=True,
+            inferSchema=False,
+            escape='"',
+            encoding=charset,
+            mode="FAILFAST",
+            enforceSchema=False,
+            # Without pruning every line's fields are counted.
+            columnPruning=False,
+        )
+        df = reader.csv(path)
     if cp1252:
         df = df.select([_decode_cp1252(F.col(f"`{c}`")).alias(c) for c in df.columns])
     return select_raw(df)
