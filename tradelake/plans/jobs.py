@@ -12,14 +12,16 @@ source.
 from __future__ import annotations
 
 import hashlib
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelake.operators import catalog, dimensions, facets, facts, profiling, quality, reports, search
 from tradelake.plans import warehouse as warehouse_plan
 from tradelake.sources import tables
+from tradelake.sources.store import Store
+from tradelake.sources.tables import input_files, materialize, read_feeds, read_input
 from tradelake.streaming import search_stream
-from tradelake.sources.tables import materialize, read_feeds, read_input
 
 
 def _groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -461,30 +463,36 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse_plan.write_quality_report(spark, warehouse(spark, folder), _target(spark, "quality"))
 
 
-def stream_search_requests(spark: SparkSession, folder: str, run: str = "default") -> DataFrame:
+def stream_search_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Answer the search log as a stream; the results table once it is drained.
 
-    Results and stream state of a log have a fixed place, so a call after a
-    stop goes on where the last one ended. Another ``run`` starts afresh.
+    A call after a stop goes on where the last one ended, and files added to
+    the log are answered on top. Where a file that was read has changed or
+    gone, or the feeds behind the facts have changed, all is answered afresh.
     """
-    economies, indicators, products = _dims(spark, folder)
     log_file = tables.table_path(folder, tables.SEARCH_REQUESTS)
-    schema = spark.read.parquet(log_file).schema
+    inputs = [input_files(spark, folder, name) for name in (tables.MERCHANDISE_FEED, tables.SERVICES_FEED, tables.ECONOMY_GROUPS)]
+    feeds = hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]
+    target = _target(spark, f"stream_facts/{feeds}")
+    if Store(spark, target).latest() is None:
+        f = read_feeds(spark, folder)
+        warehouse_plan.store_as_built(spark, f.merchandise, f.services, _groups(spark, folder), target)
+
+    files = ["|".join(map(str, file)) for file in input_files(spark, folder, tables.SEARCH_REQUESTS)]
+    runs = Store(spark, _target(spark, f"stream_runs/{hashlib.sha256(log_file.encode()).hexdigest()[:16]}"))
+    last = runs.read("run").first() if runs.latest() else None
+    goes_on = last and last.feeds == feeds and set(last.files) <= set(files)
+    run = last.run if goes_on else uuid4().hex
+    if not goes_on or last.files != files:
+        runs.publish({"run": spark.createDataFrame([(run, feeds, files)], "run string, feeds string, files array<string>").coalesce(1)})
+
     # A file stream source watches a folder or a glob; this glob names the
     # one log file, and new files of the same name pattern join the stream.
     requests_path = log_file[: -len(".parquet") - 1] + "[s].parquet"
-    log_name = hashlib.sha256(log_file.encode()).hexdigest()[:16]
-    base = _target(spark, f"search_stream/{log_name}-{run}")
-    query = search_stream.start_search_stream(
-        spark,
-        requests_path,
-        schema,
-        _trade(spark, folder),
-        economies,
-        indicators,
-        products,
-        results_path=f"{base}/results",
-        checkpoint_path=f"{base}/checkpoint",
+    base = _target(spark, f"search_stream/{run}")
+    schema = spark.read.parquet(log_file).schema
+    query = search_stream.start_store_stream(
+        spark, requests_path, schema, target, results_path=f"{base}/results", checkpoint_path=f"{base}/checkpoint"
     )
     query.awaitTermination()
     return search_stream.read_results(spark, f"{base}/results")

@@ -95,6 +95,16 @@ def publish_whole(store: Store, trade: DataFrame, others: dict[str, DataFrame])
     return store.publish(tables, writers={"trade": write_parts(buckets)}, buckets=buckets)
 
 
+def store_as_built(spark: SparkSession, merchandise: DataFrame, services: DataFrame, groups: DataFrame, target: str) -> str:
+    """Store the four tables without checking them; returns the version."""
+    scratch = Scratch(spark, "build")
+    dims = build_dimensions(merchandise, services, groups, lambda df: scratch.store(df, "spellings"))
+    trade = scratch.store(facts.enrich(facts.unenriched_facts(merchandise, services), keep=("slice_class",)), "trade")
+    version = publish_whole(Store(spark, target), trade, dict(zip(("economies", "indicators", "products"), dims)))
+    scratch.drop()
+    return version
+
+
 def quarantine_facts(facts_df: DataFrame) -> DataFrame:
     """Tag each distinct fact row with a rejection reason, or NULL to load it.
 

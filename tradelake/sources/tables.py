@@ -83,6 +83,12 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def input_files(spark: SparkSession, folder: str, name: str) -> list[tuple]:
+    """Path, size and time of the files that hold an input table; empty files are left out."""
+    about = [F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time")]
+    return sorted((path, size, time.isoformat()) for path, size, time in read_input(spark, folder, name).select(*about).distinct().collect())
+
+
 @dataclass(frozen=True)
 class Feeds:
     """Both raw feeds, already reduced to the twenty named text columns."""
@@ -140,5 +146,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
