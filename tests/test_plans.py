@@ -65,3 +65,30 @@ def test_quarantine_windows_share_one_shuffle(spark, small_folder):
     kept = facts.prepartition_series(tagged.where(F.col("reason").isNull()).drop("reason"))
     plan = plan_text(facts.enrich(kept))
     assert plan.count("Exchange") == 1, plan
+
+
+def test_profile_filters_reach_the_scan(spark, small_folder):
+    for job, column in ((jobs.filter_service_slices, "IndicatorCode"), (jobs.partners_never_reporting, "IndicatorCode"), (jobs.bilateral_total_pairs, "ProductCode")):
+        pushed = re.findall(r"PushedFilters: \[(.*?), ReadSchema", plan_text(job(spark, small_folder)))
+        assert len(pushed) == 1 and column in pushed[0], job
+
+
+def test_reports_read_the_feed_they_need(spark, small_folder):
+    plan = plan_text(jobs.services_long_series(spark, small_folder))
+    assert "services_feed" in plan and "merchandise_feed" not in plan
+    plan = plan_text(jobs.mirror_trade(spark, small_folder))
+    assert "merchandise_feed" in plan and "services_feed" not in plan
+
+
+def test_searches_of_a_popular_series_are_spread(spark):
+    from tradelake.operators import search
+
+    # Made-up searches, nine tenths of which ask for one series.
+    codes = "request_id bigint, icode string, rid string, pid string, procode string, error string"
+    asked = spark.createDataFrame([(i, "X", "1" if i % 10 else str(i), "0", "TO", None) for i in range(4000)], codes)
+    known = asked.selectExpr("icode s_icode", "rid s_rcode", "pid s_pcode", "procode s_procode").distinct()
+    searches, series = search.spread_popular(asked, known, per_copy=100)
+    meets = (searches.icode == series.s_icode) & (searches.rid == series.s_rcode) & (searches.copy == series.copy)
+    assert searches.join(series, meets).count() == 4000
+    per_key = searches.groupBy("icode", "rid", "copy").count().agg({"count": "max"}).first()[0]
+    assert per_key < 200 and series.count() == known.count() + 35

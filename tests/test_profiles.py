@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tradelake.operators import catalog
-from tradelake.plans import jobs
+from tradelake.operators import catalog, profiling
+from tradelake.plans import jobs, warehouse
+from tradelake.sources.tables import read_feeds
 
 
 def test_estimates_within_five_percent(spark, small_folder):
@@ -17,6 +18,17 @@ def test_estimates_within_five_percent(spark, small_folder):
             assert abs(approx[feed][col] - row[col]) <= 0.05 * row[col], (feed, col)
 
 
+def test_profile_of_all_deliveries_comes_from_their_sketches(spark, small_folder, scratch_dir):
+    feeds = read_feeds(spark, small_folder)
+    early = F.col("Year") < "2000"
+    for where in (early, ~early, early):
+        got = warehouse.add_profile(spark, feeds.merchandise.where(where), feeds.services.where(where), f"{scratch_dir}/profile")
+    exact = {r["feed"]: r for r in jobs.cardinality_profile(spark, small_folder).collect()}
+    for row in got.collect():
+        for column in profiling.PROFILED:
+            assert abs(row[column] - exact[row["feed"]][column]) <= 0.02 * exact[row["feed"]][column], column
+
+
 def test_positions_follow_display_order_across_partitions(spark):
     # Made-up names differing in case and accents, spread over several partitions.
     names = ["beta", "Alpha", "alpha", "Émile", "emile", None, "Zed", "zed", "ÿ", "a"]

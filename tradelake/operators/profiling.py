@@ -75,6 +75,28 @@ def approx_cardinality_profile(
     return _union_all(parts)
 
 
+PROFILED = {
+    "reporter_codes": ("ReporterCode",),
+    "reporter_names": ("Reporter",),
+    "reporter_isos": ("ReporterISO3A",),
+    "partner_codes": ("PartnerCode",),
+    "product_tuples": PRODUCT_TUPLE,
+}
+
+
+def profile_sketches(merchandise: DataFrame, services: DataFrame) -> DataFrame:
+    """One row per feed with a mergeable sketch of each profiled column, some 16 KB each; NULL is a value."""
+    sketch = lambda cols: F.hll_sketch_agg(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), F.lit(14))
+    parts = [df.agg(*(sketch(c).alias(n) for n, c in PROFILED.items())).select(F.lit(feed).alias("feed"), "*") for feed, df in _feeds(merchandise, services)]
+    return _union_all(parts)
+
+
+def profile_from_sketches(sketches: DataFrame) -> DataFrame:
+    """Distinct counts over all deliveries whose sketches are given, usually within 2 %."""
+    merged = sketches.groupBy("feed").agg(*(F.hll_union_agg(n).alias(n) for n in PROFILED))
+    return merged.select("feed", *(F.hll_sketch_estimate(n).alias(n) for n in PROFILED))
+
+
 def iso_code_domain(merchandise: DataFrame, services: DataFrame) -> DataFrame:
     """Every ISO code value, NULL included, per feed and role."""
     parts = []
@@ -112,10 +134,9 @@ def economy_code_count(merchandise: DataFrame, services: DataFrame) -> DataFrame
 
 def partners_never_reporting(merchandise: DataFrame, icode: str = "ITS_MTV_AX") -> DataFrame:
     """Partner names of one indicator that never occur there as a reporter."""
-    rows = merchandise.where(F.col("IndicatorCode") == F.lit(icode))
-    partners = rows.select(F.col("Partner").alias("partner")).where(F.col("partner").isNotNull()).distinct()
-    reporters = rows.select(F.col("Reporter").alias("partner")).where(F.col("partner").isNotNull()).distinct()
-    return partners.join(reporters, "partner", "left_anti")
+    roles = [F.struct(F.col(c).alias("partner"), F.lit(c == "Reporter").alias("reports")) for c in ("Partner", "Reporter")]
+    names = merchandise.where(F.col("IndicatorCode") == F.lit(icode)).select(F.inline(F.array(*roles)))
+    return names.where("partner IS NOT NULL").groupBy("partner").agg(F.bool_or("reports").alias("reports")).where("NOT reports").select("partner")
 
 
 def service_only_reporters(merchandise: DataFrame, services: DataFrame) -> DataFrame:

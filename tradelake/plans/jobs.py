@@ -15,6 +15,7 @@ import hashlib
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradelake.operators import catalog, dimensions, facets, facts, profiling, quality, reports, search
 from tradelake.plans import warehouse as warehouse_plan
@@ -70,7 +71,8 @@ def project_services(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_service_slices(spark: SparkSession, folder: str) -> DataFrame:
-    return facts.filter_service_slices(facts.project_services(read_feeds(spark, folder).services))
+    wanted = facts.raw_slices(facts.rules_for("services"))
+    return facts.filter_service_slices(facts.project_services(read_feeds(spark, folder, wanted).services))
 
 
 def build_indicators(spark: SparkSession, folder: str) -> DataFrame:
@@ -316,7 +318,7 @@ def iso_code_domain(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bilateral_total_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.bilateral_total_pairs(read_feeds(spark, folder).merchandise)
+    return profiling.bilateral_total_pairs(read_feeds(spark, folder, F.col("ProductCode") == "TO").merchandise)
 
 
 def economy_code_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -325,7 +327,7 @@ def economy_code_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def partners_never_reporting(spark: SparkSession, folder: str, icode: str = "ITS_MTV_AX") -> DataFrame:
-    return profiling.partners_never_reporting(read_feeds(spark, folder).merchandise, icode)
+    return profiling.partners_never_reporting(read_feeds(spark, folder, F.col("IndicatorCode") == icode).merchandise, icode)
 
 
 def service_only_reporters(spark: SparkSession, folder: str) -> DataFrame:
@@ -418,22 +420,23 @@ def filter_screen_choices(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse_plan.filter_choices(spark, target, _requests(spark, folder), version)
 
 
-def _accepted_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """The facts that a load with quarantine stores."""
-    f = read_feeds(spark, folder, facts.raw_slices())
-    return warehouse_plan.accepted(warehouse_plan.checked_facts(f.merchandise, f.services))
+def _accepted_facts(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """The facts of one feed that a load with quarantine stores; the other feed isn't read."""
+    rules = facts.rules_for(feed)
+    f = read_feeds(spark, folder, facts.raw_slices(rules))
+    return warehouse_plan.accepted(warehouse_plan.checked_facts(f.merchandise, f.services, rules))
 
 
 def economy_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.economy_profile(_accepted_facts(spark, folder), _dims(spark, folder)[0])
+    return reports.economy_profile(_accepted_facts(spark, folder, "merchandise"), _dims(spark, folder)[0])
 
 
 def mirror_trade(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.mirror_trade(_accepted_facts(spark, folder), _dims(spark, folder)[0])
+    return reports.mirror_trade(_accepted_facts(spark, folder, "merchandise"), _dims(spark, folder)[0])
 
 
 def services_long_series(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.services_long_series(_accepted_facts(spark, folder))
+    return reports.services_long_series(_accepted_facts(spark, folder, "services"))
 
 
 def write_clustered_trade(spark: SparkSession, folder: str) -> DataFrame:

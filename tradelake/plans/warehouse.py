@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradelake.operators import dimensions, facets, facts, quality, search
+from tradelake.operators import dimensions, facets, facts, profiling, quality, search
 from tradelake.sources.feeds import scan_text_feed
 from tradelake.sources.scratch import Scratch
 from tradelake.sources.store import Store, part_of, write_clustered, write_parts
@@ -122,14 +122,14 @@ def quarantine_facts(facts_df: DataFrame) -> DataFrame:
     return facts_df.withColumn("reason", reason)
 
 
-def checked_facts(merchandise: DataFrame, services: DataFrame) -> DataFrame:
+def checked_facts(merchandise: DataFrame, services: DataFrame, rules=facts.SLICE_RULES) -> DataFrame:
     """All facts with their measures and, in ``reason``, why a row is not to be loaded.
 
     Growth and share are computed over the rows to be loaded only, so a
     rejected row is never anyone's previous year or total. Tagging and
     measuring share one shuffle.
     """
-    tagged = quarantine_facts(facts.unenriched_facts(merchandise, services))
+    tagged = quarantine_facts(facts.unenriched_facts(merchandise, services, rules))
     return facts.enrich(tagged, keep=("slice_class", "reason"), counts=F.col("reason").isNull())
 
 
@@ -276,6 +276,14 @@ def store_and_scan_economies(spark: SparkSession, economies: DataFrame, target:
     return store.read("economies", ECONOMIES_SCHEMA, version)
 
 
+def add_profile(spark: SparkSession, merchandise: DataFrame, services: DataFrame, target: str) -> DataFrame:
+    """Sketch a delivery of both feeds and return the profile of all deliveries so far, none of which is read again."""
+    store = Store(spark, target)
+    earlier = store.commit().folders["sketches"] if store.latest() else []
+    store.publish({"sketches": profiling.profile_sketches(merchandise, services)}, shared={"sketches": earlier})
+    return profiling.profile_from_sketches(store.read("sketches"))
+
+
 def scan_table(spark: SparkSession, target: str, name: str, version: str | None = None) -> DataFrame:
     """Read one stored warehouse table with its declared column types."""
     return Store(spark, target).read(name, SCHEMAS[name], version)
