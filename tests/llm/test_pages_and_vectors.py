@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tradelake.llm import main_text, neighbours, warc
@@ -32,6 +35,24 @@ def test_unseen_page_layouts_are_labelled_right():
     assert right >= 95
 
 
+# Made-up prose and the parts around it.
+PROSE = "<p>" + "The river rose again in spring, and the town moved its market up the hill. " * 3 + "</p>"
+ARTICLE = f"<article><h1>The river</h1>{PROSE * 3}</article>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="page has-sidebar">{ARTICLE}</div>',
+        f'<div>{ARTICLE}<div id="disqus_thread"><p>Great read, thanks!</p><p>I agree with you.</p></div></div>',
+        f'<div>{ARTICLE}<div class="kommentare"><p>Sehr schön, danke!</p></div></div>',
+        f'<div class="gdpr"><p>We value your privacy. Accept all?</p></div>{ARTICLE}',
+    ],
+)
+def test_ordinary_layouts_keep_the_article_alone(page):
+    assert main_text.extract_texts([f"<html><body>{page}</body></html>"], main_text.train()) == [" ".join(re.sub("<[^>]+>", " ", ARTICLE).split())]
+
+
 def test_main_text_leaves_out_the_rest(spark):
     # A made-up page with unclosed tags.
     page = """<body><nav><ul><li><a href=/>Home</a></ul></nav><div class="ad">Buy</div><article><h1>A &amp; B</h1><p>First

@@ -20,7 +20,10 @@ class BoostedTrees:
     splits: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=list)
 
     def binned(self, x: np.ndarray) -> np.ndarray:
-        return np.stack([np.searchsorted(e, x[:, j], side="right") for j, e in enumerate(self.edges)], axis=1)
+        codes = np.empty(x.shape, np.uint8 if self.bins < 256 else np.int32)
+        for j, e in enumerate(self.edges):
+            codes[:, j] = np.searchsorted(e, x[:, j], side="right")
+        return codes
 
     def fit(self, x: np.ndarray, y: np.ndarray) -> BoostedTrees:
         steps = np.linspace(0, 1, self.bins + 1)[1:-1]

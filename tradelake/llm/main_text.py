@@ -42,6 +42,23 @@ OTHER_WORDS = """ad ads advert advertisement banner breadcrumb breadcrumbs bylin
 WORDS = {w: i for i, w in enumerate(MAIN_WORDS + OTHER_WORDS)}
 TAGS = {t: i for i, t in enumerate(BLOCKS)}
 WORD = re.compile(r"[a-z]+")
+# Words of other languages and of common services, and the word that each stands for here.
+SAME_AS = {
+    "comments": "comentarios commentaires commenti disqus feedback guestbook isso kommentar kommentare livefyre reactions reacties utterances",
+    "cookies": "ccpa cmp gdpr privacy rgpd",
+    "sidebar": "barra lateral seitenleiste",
+    "related": "aehnliche relacionados similaires trending",
+    "advertisement": "anzeige publicidad publicite werbung",
+}
+ALIASES = {other: word for word, others in SAME_AS.items() for other in others.split()}
+# A class such as has-sidebar tells about the page around the element, not about the element.
+ABOUT_OTHERS = re.compile(r"(?<![a-z0-9])(?:has|with|without|no|is|hide|show)[-_][a-z0-9_-]+")
+
+
+def attribute_words(text: str) -> frozenset[str]:
+    """The known words in an element's class, id and role."""
+    found = WORD.findall(ABOUT_OTHERS.sub(" ", text.lower()))
+    return frozenset(ALIASES.get(w, w) for w in found) & WORDS.keys()
 
 
 class Page(HTMLParser):
@@ -76,10 +93,10 @@ class Page(HTMLParser):
                 del self.open[i:]
             elif name in SCOPES or name not in ("p", "li", "dt", "dd", "tr"):
                 break
-        text = " ".join(value for name, value in attrs if value and name in ("class", "id", "role")).lower()
+        text = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
         self.tags.append(tag)
         self.parents.append(self.open[-1])
-        self.words.append(frozenset(WORD.findall(text)) & WORDS.keys())
+        self.words.append(attribute_words(text))
         self.links.append(0)
         if tag not in VOID:
             self.open.append(len(self.tags) - 1)
@@ -127,7 +144,7 @@ def features(page: Page) -> np.ndarray:
             stops[node] += text.count(".") + text.count(",")
     size, tags, depth = own.copy(), np.ones(n), np.zeros(n)
     children, place, inherited = np.zeros(n), np.zeros(n), np.zeros((n, 4))
-    table = np.zeros((n, len(WORDS) + len(TAGS)))
+    table = np.zeros((n, len(WORDS) + len(TAGS)), np.float32)
     for i in range(n):
         p = page.parents[i]
         table[i, len(WORDS) + TAGS[page.tags[i]]] = 1
@@ -148,7 +165,8 @@ def features(page: Page) -> np.ndarray:
         stops[p] += stops[i]
     siblings = np.array([1.0] + [children[p] for p in page.parents[1:]])
     shape = [np.log1p(size), np.log1p(own), size / max(1, size[0]), size / tags, links / np.maximum(size, 1), stops / np.maximum(size, 1)]
-    return np.column_stack([*shape, depth, siblings, place / siblings, children, inherited, table])
+    measures = np.column_stack([*shape, depth, siblings, place / siblings, children, inherited])
+    return np.concatenate([measures.astype(np.float32), table], 1)
 
 
 def decode(parents: list[int], odds: np.ndarray) -> np.ndarray:
@@ -241,12 +259,10 @@ def train(pages: int = 300, seed: int = 5) -> BoostedTrees:
 
 
 def extract_texts(pages: list[str | None], model: BoostedTrees) -> list[str]:
-    parsed = [Page(html or "") for html in pages]
-    tables = [features(p) for p in parsed]
-    odds = np.split(model.score(np.concatenate(tables)), np.cumsum([len(t) for t in tables])[:-1])
     out = []
-    for page, score in zip(parsed, odds):
-        chosen = decode(page.parents, score).tolist()
+    for html in pages:
+        page = Page(html or "")
+        chosen = decode(page.parents, model.score(features(page))).tolist()
         # A piece that is left out still parts the text around it.
         out.append(" ".join("".join(text if chosen[node] else " " for node, text in page.pieces).split()))
     return out
