@@ -57,6 +57,14 @@ def test_reply_tree_yields_its_best_branches(spark):
     assert sorted(r.leaf for r in read(None).collect()) == [2, 4]
 
 
+def test_roles_come_back_as_they_were(spark):
+    # Made-up roles with line feeds, percent signs and a control string.
+    roles = ["user", "two\nlines", "100%0A %", "<|im_end|>\n", None]
+    turns = spark.createDataFrame([(1, i, r, "text") for i, r in enumerate(roles)], "conv_id long, turn long, role string, text string")
+    row = chat.format_trees(chat.thread_turns(turns)).select(chat.read_turns(F.col("text")).alias("t")).first()
+    assert [t.role for t in row.t] == [r or "" for r in roles]
+
+
 def test_mix_reaches_targets_and_repeats_no_document_too_often(spark):
     sizes = [(i, ["a", "a", "a", "b", None][i % 5], i % 9) for i in range(3000)]
     df = spark.createDataFrame(sizes, "doc_id long, source string, n long")

@@ -7,7 +7,8 @@ d takes log2(d) joins. Text is only read once the wanted paths are known.
 Format: ``<|im_start|>role``, a line feed, the text, ``<|im_end|>``, a line
 feed. In roles and texts a backslash goes between ``<`` (and backslashes that
 follow it) and ``|``, so no text can hold a control string, and taking it out
-again restores the original.
+again restores the original. A line feed in a role is written as ``%0A``, and a
+percent sign there as ``%25``.
 """
 
 from __future__ import annotations
@@ -28,6 +29,15 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*)\\\|", r"<$1|")
 
 
+def escape_role(role: Column) -> Column:
+    """A role on one line."""
+    return F.replace(F.replace(escape(role), F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))
+
+
+def unescape_role(role: Column) -> Column:
+    return unescape(F.replace(F.replace(role, F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%")))
+
+
 def thread_turns(turns: DataFrame, tree: str = "conv_id", turn: str = "turn") -> DataFrame:
     """Reply links for plain conversations: each row answers the one before it.
 
@@ -94,7 +104,7 @@ def format_trees(nodes: DataFrame, per_tree: int | None = 1, learn: str = "assis
     """
     nodes = stored(nodes.select("tree", "node", "parent", "role", "text", "score"), "chat-nodes")
     chosen = choose(paths(nodes), nodes, per_tree)
-    head = F.concat(F.lit(START), F.regexp_replace(escape(F.coalesce("role", F.lit(""))), "\n", " "), F.lit("\n"))
+    head = F.concat(F.lit(START), escape_role(F.coalesce("role", F.lit(""))), F.lit("\n"))
     turns = chosen.join(nodes.select("tree", "node", "role", "text"), ["tree", "node"]).select(
         "tree",
         "leaf",
@@ -128,7 +138,7 @@ def read_turns(text: Column) -> Column:
     def turn(piece: Column) -> Column:
         line = F.instr(piece, F.lit("\n"))
         body = F.substring(piece, line + 1, F.length(piece) - line - len(END))
-        return F.struct(unescape(F.substring(piece, F.lit(1), line - 1)).alias("role"), unescape(body).alias("text"))
+        return F.struct(unescape_role(F.substring(piece, F.lit(1), line - 1)).alias("role"), unescape(body).alias("text"))
 
     return F.transform(pieces, turn)
 
