@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import re
 
 import numpy as np
@@ -35,6 +36,21 @@ def test_unseen_page_layouts_are_labelled_right():
     assert right >= 95
 
 
+def test_an_archive_is_read_about_once():
+    data = b"".join(warc.record(i, f"http://a.example/{i}", b"%d " % i * 300, None, "2024-01-01T00:00:00Z") for i in range(3000))
+    source, asked = io.BytesIO(data), []
+
+    class Counted:
+        seek = source.seek
+
+        def read(self, n):
+            asked.append(n)
+            return source.read(n)
+
+    assert len([*warc.read_range(Counted(), len(data), 0, len(data))]) == 3000
+    assert sum(asked) <= 1.1 * len(data)
+
+
 # Made-up prose and the parts around it.
 PROSE = "<p>" + "The river rose again in spring, and the town moved its market up the hill. " * 3 + "</p>"
 ARTICLE = f"<article><h1>The river</h1>{PROSE * 3}</article>"

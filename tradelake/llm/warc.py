@@ -25,6 +25,7 @@ from tradelake.llm.stored import stored
 
 MAGIC = b"\x1f\x8b\x08"
 READ_BYTES = 1 << 20
+STEP_BYTES = 1 << 14
 FILE_BYTES = 1 << 30
 MAX_TASKS = 10_000
 RECORDS = """path string, offset long, record_type string, record_id string, url string, refers_to string,
@@ -124,41 +125,59 @@ def parse(data: bytes) -> dict | None:
     return out | {"payload_digest": digest(payload), "payload_bytes": len(payload), "payload": payload}
 
 
+class Forward:
+    """Reads a file from a position on, keeping what may still be needed, so that each byte is read once."""
+
+    def __init__(self, source, size: int, start: int) -> None:
+        self.source, self.size, self.first, self.held = source, size, start, b""
+        source.seek(start)
+
+    @property
+    def end(self) -> int:
+        return self.first + len(self.held)
+
+    def read_on(self, keep: int) -> None:
+        """Read further; bytes before ``keep`` are let go."""
+        self.held = self.held[keep - self.first :] + self.source.read(min(READ_BYTES, self.size - self.end))
+        self.first = keep
+
+    def find(self, what: bytes, at: int) -> int:
+        """The next position of ``what`` from ``at`` on, or -1."""
+        while (found := self.held.find(what, at - self.first)) < 0:
+            if self.end >= self.size:
+                return -1
+            at = max(at, self.end - len(what) + 1)
+            self.read_on(at)
+        return self.first + found
+
+
+def read_member(file: Forward, start: int) -> tuple[dict | None, int]:
+    """The record in the gzip member at ``start``, or None if there is none, and where the member ends."""
+    packer, parts, at = zlib.decompressobj(31), [], start
+    try:
+        while not packer.eof and at < file.size:
+            if at >= file.end:
+                file.read_on(start)
+            data = memoryview(file.held)[at - file.first :][:STEP_BYTES]
+            parts.append(packer.decompress(data))
+            at += len(data)
+            if len(parts) == 1 and not b"WARC/".startswith(parts[0][:5]):
+                return None, start
+    except zlib.error:
+        return None, start
+    return (parse(b"".join(parts)), at - len(packer.unused_data)) if packer.eof else (None, start)
+
+
 def read_range(source, size: int, start: int, end: int) -> Iterator[tuple[int, dict]]:
     """Records that start in [start, end) of a file of gzip members, with their offsets."""
-    at = start
-    while at < end:
-        source.seek(at)
-        window = source.read(min(READ_BYTES, size - at))
-        found = window.find(MAGIC)
-        if found < 0:
-            # The magic may lie across the end of the window.
-            if at + len(window) >= size:
-                return
-            at += len(window) - len(MAGIC) + 1
-            continue
-        at += found
-        if at >= end:
-            return
-        packer, parts, data, read = zlib.decompressobj(31), [], window[found:], at + len(window) - found
-        try:
-            while True:
-                parts.append(packer.decompress(data))
-                if len(parts) == 1 and not b"WARC/".startswith(parts[0][:5]):
-                    raise zlib.error("not a record")
-                if packer.eof or read >= size:
-                    break
-                source.seek(read)
-                data = source.read(min(READ_BYTES, size - read))
-                read += len(data)
-            fields = parse(b"".join(parts)) if packer.eof else None
-        except zlib.error:
-            fields = None
+    file, at = Forward(source, size, start), start
+    while 0 <= (at := file.find(MAGIC, at)) < end:
+        fields, after = read_member(file, at)
         if fields is None:
             at += 1
             continue
         yield at, fields
-        at = read - len(packer.unused_data)
+        at = after
 
 
 def read(spark: SparkSession, paths: list[str], split_bytes: int = 64 << 20, payloads: bool = True) -> DataFrame:
