@@ -36,6 +36,34 @@ def test_token_files_give_back_the_library_ids(spark, scratch_dir, vocabularies)
         start += row.n_tokens
 
 
+def test_spans_and_documents_equal_the_whole_text(spark, scratch_dir, vocabularies, monkeypatch):
+    monkeypatch.setattr(token_files, "SHARD_BYTES", 4000)
+    # Made-up texts with passages that repeat, so that rules hold rules.
+    texts = [("the river rose again in spring " * (i % 7) + f"line {i} ") * 3 for i in range(60)]
+    token_files.write(table(spark, [*texts, None]), f"{scratch_dir}/spans", f"{vocabularies}/word_bpe_49k.json", end_id=1)
+    files = spark.read.parquet(f"{scratch_dir}/spans")
+    assert files.count() > 3
+    whole = {r.doc_id: np.frombuffer(r.ids, "<i4").tolist() for r in token_files.read(files).collect()}
+    every = [i for doc in sorted(whole) for i in whole[doc]]
+    for begin, end in ((0, 1), (5, 900), (1200, 2500), (len(every) - 3, len(every) + 10)):
+        parts = token_files.read_span(files, begin, end).orderBy("start").collect()
+        assert [i for p in parts for i in p.ids] == every[begin:end] and parts[0].start == begin
+    for doc in (0, 17, 60):
+        assert [r.ids for r in token_files.read_document(files, doc).collect()] == [whole[doc]]
+
+
+def test_no_pair_that_pays_for_a_rule_is_left():
+    draw = np.random.default_rng(4)
+    symbols = np.tile(draw.integers(0, 40, 600), 5)
+    symbols = np.concatenate([symbols, draw.integers(0, 400, 4000), np.zeros(99, np.int64)])
+    grammar = token_files.Grammar(400)
+    short, _ = grammar.shorten(symbols.copy(), np.zeros(len(symbols), bool), None)
+    pairs, counts = np.unique(np.stack([short[:-1], short[1:]]), axis=1, return_counts=True)
+    assert counts[pairs[0] != pairs[1]].max() < token_files.MIN_PAIRS
+    rules, lengths = grammar.parts()
+    assert token_files.ids_between(short, rules, lengths, 400, 0, len(symbols)).tolist() == symbols.tolist()
+
+
 def test_pieces_are_those_of_the_library(spark, vocabularies):
     import sentencepiece
 

@@ -32,12 +32,11 @@ from pyspark.sql import types as T
 
 from tradelake.llm import arrow_text
 
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 8 << 20
 BUCKET_BITS = 20
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
-MIN_PAIRS = 16
+MIN_PAIRS = 4  # a rule takes 12 bytes, and each use of it saves 4
 WORDS_AT_ONCE = 1 << 14
-MAX_ROUNDS = 12
 
 SHARD = [T.StructField("shard", T.LongType()), T.StructField("n_tokens", T.LongType()), T.StructField("first_rule", T.IntegerType())]
 PARTS = [T.StructField(n, T.BinaryType()) for n in ("doc_symbols", "symbols", "rules", "lengths")]
@@ -66,7 +65,7 @@ class Grammar:
         # The count of a pair only falls, so a position that held a rare pair is
         # looked at again only after one of its two symbols was replaced.
         open_at = np.flatnonzero(~closes[:-1])
-        for _ in range(MAX_ROUNDS):
+        while True:
             pairs = symbols[open_at].astype(np.int64) << 32 | symbols[open_at + 1]
             weight = None if weights is None else weights[open_at]
             # Rough counts in hashed buckets leave few positions for the exact count.
@@ -139,6 +138,20 @@ def expansion(rules: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarra
     return ids, lengths, starts
 
 
+def ids_between(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_rule: int, begin: int, end: int) -> np.ndarray:
+    """Ids number ``begin`` up to ``end`` of a run of symbols; only the symbols that hold them are expanded."""
+    size_of = lambda s: np.where(s < first_rule, 1, lengths[np.maximum(s - first_rule, 0)] if len(lengths) else 1).astype(np.int64)
+    ends = np.cumsum(size_of(symbols))
+    first, last = np.searchsorted(ends, [begin, end - 1], side="right")
+    found = symbols[first : last + 1]
+    skipped = begin - (int(ends[first - 1]) if first else 0)
+    while len(packed := np.flatnonzero(found >= first_rule)):
+        pairs = rules[found[packed] - first_rule]
+        found = np.insert(found, packed + 1, pairs[:, 1])
+        found[packed + np.arange(len(packed))] = pairs[:, 0]
+    return found[skipped : skipped + end - begin]
+
+
 def encode_words(words: pa.StringArray, tokenizer) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all words, one after the other, and how many each has."""
     flat, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
@@ -217,7 +230,44 @@ def read(files: DataFrame, key: str = "doc_id") -> DataFrame:
                 columns = [row.column("keys").flatten(), shard, pa.array(begins), pa.array(ends - begins), data]
                 yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = files.select("shard", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)).alias("offset"))
     documents = files.select("shard", "first_rule", "keys", "doc_symbols", "symbols", "rules").mapInArrow(run, schema)
-    return documents.join(offsets, "shard").select(key, (F.col("offset") + F.col("before")).alias("start"), "n_tokens", "ids")
+    return documents.join(_offsets(files), "shard").select(key, (F.col("offset") + F.col("before")).alias("start"), "n_tokens", "ids")
+
+
+def _offsets(files: DataFrame) -> DataFrame:
+    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    return files.select("shard", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)).alias("offset"))
+
+
+def read_span(files: DataFrame, begin: int, end: int) -> DataFrame:
+    """The ids at positions ``begin`` up to ``end`` of all written ids: one row (start, ids) for each shard that holds some."""
+    wanted = files.join(_offsets(files), "shard").where((F.col("offset") < end) & (F.col("offset") + F.col("n_tokens") > begin))
+    fields = wanted.select("offset", "n_tokens", "first_rule", "symbols", "rules", "lengths")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for row in (b.slice(i, 1).to_pylist()[0] for i in range(b.num_rows)):
+                symbols, rules, lengths = (np.frombuffer(row[c], "<i4") for c in ("symbols", "rules", "lengths"))
+                a, z = max(0, begin - row["offset"]), min(row["n_tokens"], end - row["offset"])
+                ids = ids_between(symbols, rules.reshape(-1, 2), lengths, row["first_rule"], a, z)
+                yield pa.RecordBatch.from_pydict({"start": [row["offset"] + a], "ids": pa.array([ids], pa.list_(pa.int32()))})
+
+    return fields.mapInArrow(run, "start bigint, ids array<int>")
+
+
+def read_document(files: DataFrame, key: object) -> DataFrame:
+    """The ids of one document, decoded from its own symbols: one row (ids) for each row that had this key."""
+    fields = files.where(F.array_contains("keys", key)).select("first_rule", "keys", "doc_symbols", "symbols", "rules", "lengths")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for row in (b.slice(i, 1).to_pylist()[0] for i in range(b.num_rows)):
+                sizes, symbols, rules, lengths = (np.frombuffer(row[c], "<i4") for c in ("doc_symbols", "symbols", "rules", "lengths"))
+                ends = np.cumsum(sizes)
+                for i in (i for i, k in enumerate(row["keys"]) if k == key):
+                    own = symbols[ends[i] - sizes[i] : ends[i]]
+                    n = int(np.where(own < row["first_rule"], 1, lengths[np.maximum(own - row["first_rule"], 0)] if len(lengths) else 1).sum())
+                    ids = ids_between(own, rules.reshape(-1, 2), lengths, row["first_rule"], 0, n)
+                    yield pa.RecordBatch.from_pydict({"ids": pa.array([ids], pa.list_(pa.int32()))})
+
+    return fields.mapInArrow(run, "ids array<int>")
