@@ -30,6 +30,7 @@ from tradelake.llm.stored import stored
 
 SHARDS = 8
 CLASSES = 256
+COUNTED_BYTES = 1 << 20
 
 
 def shard_of(middle: np.ndarray) -> np.ndarray:
@@ -51,6 +52,18 @@ def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return two << 16 | one << 8 | classes, text
 
 
+def count_trigrams(rows: pa.RecordBatch, text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's trigrams, its place in ``rows`` above bit 24, and how often each occurs."""
+    found, times, done = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+    for b in arrow_text.blocks([rows], text, COUNTED_BYTES):
+        gram, of = trigrams(b.column(text))
+        some, often = np.unique(of + done << 24 | gram, return_counts=True)
+        found.append(some)
+        times.append(often)
+        done += b.num_rows
+    return np.concatenate(found), np.concatenate(times)
+
+
 def pack(*arrays: np.ndarray) -> bytes:
     return zstandard.ZstdCompressor(level=1).compress(b"".join(a.astype("<i4").tobytes() for a in arrays))
 
@@ -69,8 +82,7 @@ def count_blocks(docs: DataFrame, key: str, lang: str, text: str) -> DataFrame:
         for b in arrow_text.blocks(batches, text):
             for name in pc.unique(b.column(lang)).to_pylist():
                 rows = b.filter(pc.equal(b.column(lang), name))
-                gram, of = trigrams(rows.column(text))
-                found, times = np.unique(of << 24 | gram, return_counts=True)
+                found, times = count_trigrams(rows, text)
                 shard = shard_of(found >> 8 & 255)
                 keys = pa.ListArray.from_arrays(pa.array([0, rows.num_rows], pa.int32()), rows.column(key))
                 for s in range(SHARDS):
