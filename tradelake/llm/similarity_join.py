@@ -37,6 +37,8 @@ from tradelake.llm.stored import stored
 
 WIDTH = 5
 SHARDS = 1 << 12
+HELD_BYTES = 4 << 20
+HASHED_BYTES = 1 << 20
 SEVERAL = 0xFFFF  # stands for the owner of a shingle that several documents of a block have
 # Similarity of at least 4/5, in whole numbers.
 ENOUGH = "5 * common >= 4 * (size_a + size_b - common)"
@@ -44,6 +46,11 @@ ENOUGH = "5 * common >= 4 * (size_a + size_b - common)"
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     """Sorted hashes of each text's distinct shingles; shorter texts have one of all their words."""
+    parts = arrow_text.blocks([pa.RecordBatch.from_arrays([texts], ["text"])], "text", HASHED_BYTES)
+    return [s for part in parts for s in hash_shingles(part.column("text"))]
+
+
+def hash_shingles(texts: pa.Array) -> list[np.ndarray]:
     words = arrow_text.split_words(texts)
     keys = arrow_text.hash_strings(pc.ascii_lower(words.vocabulary))[words.ids]
     windows = arrow_text.combine_windows(keys, WIDTH)
@@ -56,6 +63,26 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return out
 
 
+def whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Rows sorted by shard in runs of whole shards, a run being closed once it holds ``HELD_BYTES`` of elements."""
+    held, size, last = [], 0, None
+    for b in batches:
+        shard = b.column("shard").to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(shard)) + 1).tolist(), len(shard)]
+        for i, j in zip(cuts, cuts[1:]):
+            if i == j:
+                continue
+            if size >= HELD_BYTES and shard[i] != last:
+                yield held
+                held, size = [], 0
+            part = b.slice(i, j - i)
+            held.append(part)
+            size += pc.sum(pc.binary_length(part.column("elements"))).as_py() or 0
+            last = shard[i]
+    if held:
+        yield held
+
+
 def packed_sets(column: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(x, np.uint64) for x in column.to_pylist()]
 
@@ -108,18 +135,17 @@ def count_shared(docs: DataFrame, key: str, column: str, sets: Callable[[pa.Arra
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Find elements that came from several blocks; tell each block how many its documents have."""
-        blocks, elements, owners = [], [], []
-        kind = pa.list_(pa.null())
-        for b in batches:
-            kind = b.column("keys").type
-            facts = pc.less(b.column("shard"), 0)
-            yield b.filter(facts)
-            rest = b.filter(pc.invert(facts))
-            blocks += rest.column("block").to_pylist()
-            elements += [np.frombuffer(x, np.uint64) for x in rest.column("elements").to_pylist()]
-            owners += [np.frombuffer(x, np.uint16) for x in rest.column("owners").to_pylist()]
-        if not blocks:
+        for run in whole_shards(batches):
+            yield from (b for b in run if b.column("shard")[0].as_py() < 0)
+            yield from meet_in_shards([b for b in run if b.column("shard")[0].as_py() >= 0])
+
+    def meet_in_shards(run: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not run:
             return
+        kind = run[0].column("keys").type
+        blocks = [x for b in run for x in b.column("block").to_pylist()]
+        elements = [np.frombuffer(x, np.uint64) for b in run for x in b.column("elements").to_pylist()]
+        owners = [np.frombuffer(x, np.uint16) for b in run for x in b.column("owners").to_pylist()]
         every, owner = np.concatenate(elements), np.concatenate(owners)
         ids, block = np.unique(np.repeat(blocks, [len(x) for x in elements]), return_inverse=True)
         order = np.argsort(every, kind="stable")
@@ -146,7 +172,7 @@ def count_shared(docs: DataFrame, key: str, column: str, sets: Callable[[pa.Arra
             shared[np.frombuffer(owners, np.int64)] += np.frombuffer(n, np.int64)
         return pa.Table.from_arrays([keys, *map(pa.array, (size, low, high, shared))], [key, "size", "low", "high", "shared"])
 
-    sent = docs.select(key, column).mapInArrow(scatter, schema).repartition("shard")
+    sent = docs.select(key, column).mapInArrow(scatter, schema).repartition("shard").sortWithinPartitions("shard")
     return sent.mapInArrow(meet, schema).groupBy("block").applyInArrow(gather, T.StructType([T.StructField(key, kind), *longs]))
 
 
@@ -190,14 +216,14 @@ def read_prefixes(sets: DataFrame) -> DataFrame:
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Replace a block's counts by those of all blocks; the block still knows its elements."""
-        held = []
-        for b in batches:
-            facts = pc.less(b.column("shard"), 0)
-            yield b.filter(facts)
-            held.append(b.filter(pc.invert(facts)))
-        parts = [x for b in held for x in packed_sets(b.column("elements"))]
-        if not parts:
+        for run in whole_shards(batches):
+            yield from (b for b in run if b.column("shard")[0].as_py() < 0)
+            yield from add_up_shards([b for b in run if b.column("shard")[0].as_py() >= 0])
+
+    def add_up_shards(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not held:
             return
+        parts = [x for b in held for x in packed_sets(b.column("elements"))]
         _, which = np.unique(np.concatenate(parts), return_inverse=True)
         n = np.concatenate([np.frombuffer(x, np.uint32) for b in held for x in b.column("counts").to_pylist()])
         total = np.minimum(np.bincount(which, n), 2**32 - 1).astype(np.uint32)[which]
@@ -227,7 +253,7 @@ def read_prefixes(sets: DataFrame) -> DataFrame:
         facts = [pa.array(docs), pa.array([len(s) for s in found], pa.int64()), pa.array(shared, pa.int64())]
         return pa.Table.from_arrays([*facts, pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(prefixes)))], result.names)
 
-    sent = sets.select("doc", "elements").mapInArrow(scatter, schema).repartition("shard")
+    sent = sets.select("doc", "elements").mapInArrow(scatter, schema).repartition("shard").sortWithinPartitions("shard")
     return sent.mapInArrow(add_up, schema).groupBy("block").applyInArrow(cut, result).withColumn("doc", F.col("doc").cast(kind))
 
 
