@@ -26,12 +26,14 @@ def blocks(batches: Iterable[pa.RecordBatch], text: str, max_bytes: int = BLOCK_
 
     A text larger than that has a block of its own, so memory follows the
     longest text and not the number of rows that Spark puts in a batch. No
-    block has more than ``BLOCK_ROWS`` rows.
+    block has more than ``BLOCK_ROWS`` rows. In a column of lists, elements
+    count in place of bytes.
     """
     for batch in batches:
         if not batch.num_rows:
             continue
-        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+        measure = pc.list_value_length if pa.types.is_list(batch.column(text).type) else pc.binary_length
+        sizes = pc.fill_null(measure(batch.column(text)), 0).to_numpy(zero_copy_only=False)
         block = np.cumsum(sizes, dtype=np.int64) // max_bytes
         edges = sorted({0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), *range(0, batch.num_rows, BLOCK_ROWS), batch.num_rows})
         for a, b in zip(edges, edges[1:]):

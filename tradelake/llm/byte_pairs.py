@@ -26,6 +26,7 @@ from tradelake.llm import arrow_text
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 2 << 20
+BLOCK_IDS = 1 << 18
 TOGETHER = 1 << 14  # short pieces that climb their trees together
 SHORT = 64
 NO_PAIR = np.iinfo(np.int64).max
@@ -224,7 +225,7 @@ def decode(docs: DataFrame, ranks_path: str, ids: str = "ids", data: str = "byte
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(tokens.value)
-        for b in batches:
+        for b in arrow_text.blocks(batches, ids, BLOCK_IDS):
             yield pa.RecordBatch.from_arrays([*map(b.column, names), decode_ids(b.column(ids), words)], [*names, data])
 
     return docs.select(*names).mapInArrow(run, schema)

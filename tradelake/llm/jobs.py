@@ -68,9 +68,10 @@ def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text."""
     model = tokenizer_file("piece_bpe_32k.model")
     encoded = pieces.encode(read_input(spark, folder, "documents").select("doc_id", "text"), model)
-    decoded = pieces.decode(encoded, model, text="decoded")
     original = F.replace(F.coalesce("text", F.lit("")), F.lit("\u2581"), F.lit(" "))
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", (F.col("decoded") == original).alias("restored"))
+    written = stored(encoded.select("doc_id", "ids", F.sha2(original, 256).alias("original")), "piece-ids")
+    decoded = pieces.decode(written, model, text="decoded")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", (F.sha2("decoded", 256) == F.col("original")).alias("restored"))
 
 
 def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,4 +127,4 @@ def encode_bytes(spark: SparkSession, folder: str) -> DataFrame:
     encoded = byte_pairs.encode(read_input(spark, folder, "documents").select("doc_id", "text"), ranks)
     decimal = F.array_join(F.col("ids").cast("array<string>"), " ")
     described = encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2(decimal, 256).alias("ids_sha256"))
-    return byte_pairs.decode(described, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("bytes", 256).alias("decoded_sha256"))
+    return byte_pairs.decode(stored(described, "byte-pair-ids"), ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("bytes", 256).alias("decoded_sha256"))

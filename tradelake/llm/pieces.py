@@ -30,7 +30,9 @@ from tradelake.llm import arrow_text
 NORMAL, BYTE, BPE = 1, 6, 2
 UNKNOWN = -2
 UNKNOWN_PENALTY = 10.0
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 2 << 20
+BLOCK_IDS = 1 << 18
+PAIRS_KEPT = 1 << 17
 
 
 def merge(text: str, ranks: dict[str, float]) -> list[str]:
@@ -100,6 +102,8 @@ class Automaton:
         """Whether merging two pieces' characters leaves the two pieces."""
         keys, place = np.unique(before.astype(np.int64) << 32 | after, return_inverse=True)
         known = self.pairs
+        if len(known) > PAIRS_KEPT:
+            known.clear()
         for key in keys.tolist():
             if key not in known:
                 a, b = self.pieces[key >> 32], self.pieces[key & 0xFFFFFFFF]
@@ -250,7 +254,7 @@ def decode(docs: DataFrame, model_path: str, ids: str = "ids", text: str = "text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = automaton(*parts.value)
-        for b in batches:
+        for b in arrow_text.blocks(batches, ids, BLOCK_IDS):
             yield pa.RecordBatch.from_arrays([*map(b.column, names), decode_ids(b.column(ids), model)], [*names, text])
 
     return docs.select(*names).mapInArrow(run, schema)
