@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck_rows, duckdb_for, spark_rows
-from tradelake.operators import dimensions_sql, facets_sql, facts_sql, profiling_sql, quality_sql, search_sql
+from tradelake.operators import analysis_sql, dimensions_sql, facets_sql, facts_sql, profiling_sql, quality_sql, search_sql
 from tradelake.plans import jobs
 
 CASES = {
@@ -52,6 +52,10 @@ CASES = {
     "series_gaps": facets_sql.SERIES_GAPS_SQL,
     "reporters_by_type": facets_sql.REPORTERS_BY_TYPE_SQL,
     "lookup_labels": facets_sql.LOOKUP_LABELS_SQL,
+    "comparative_advantage": analysis_sql.COMPARATIVE_ADVANTAGE_SQL,
+    "supply_dependence": analysis_sql.SUPPLY_DEPENDENCE_SQL,
+    "trend_growth": analysis_sql.TREND_GROWTH_SQL,
+    "find_suspect_values": analysis_sql.FIND_SUSPECT_VALUES_SQL,
     "check_unique": quality_sql.CHECK_UNIQUE_SQL,
     "check_not_null": quality_sql.CHECK_NOT_NULL_SQL,
     "check_foreign_keys": quality_sql.CHECK_FOREIGN_KEYS_SQL,

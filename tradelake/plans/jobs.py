@@ -17,7 +17,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.operators import catalog, dimensions, facets, facts, profiling, quality, reports, search
+from tradelake.operators import analysis, catalog, dimensions, facets, facts, profiling, quality, reports, search
 from tradelake.plans import warehouse as warehouse_plan
 from tradelake.sources import tables
 from tradelake.sources.store import Store
@@ -420,9 +420,9 @@ def filter_screen_choices(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse_plan.filter_choices(spark, target, _requests(spark, folder), version)
 
 
-def _accepted_facts(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """The facts of one feed that a load with quarantine stores; the other feed isn't read."""
-    rules = facts.rules_for(feed)
+def _accepted_facts(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
+    """The facts that a load with quarantine stores, or those of one feed; the other feed isn't read then."""
+    rules = facts.rules_for(feed) if feed else facts.SLICE_RULES
     f = read_feeds(spark, folder, facts.raw_slices(rules))
     return warehouse_plan.accepted(warehouse_plan.checked_facts(f.merchandise, f.services, rules))
 
@@ -439,6 +439,26 @@ def services_long_series(spark: SparkSession, folder: str) -> DataFrame:
     return reports.services_long_series(_accepted_facts(spark, folder, "services"))
 
 
+def comparative_advantage(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.comparative_advantage(_accepted_facts(spark, folder, "merchandise"), _dims(spark, folder)[0])
+
+
+def supply_dependence(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.supply_dependence(_accepted_facts(spark, folder, "merchandise"), _dims(spark, folder)[0])
+
+
+def trade_centrality(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.trade_centrality(_accepted_facts(spark, folder, "merchandise"), _dims(spark, folder)[0])
+
+
+def trend_growth(spark: SparkSession, folder: str, syear: int = 1949, eyear: int = 2019) -> DataFrame:
+    return analysis.trend_growth(_accepted_facts(spark, folder), syear, eyear)
+
+
+def find_suspect_values(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return analysis.suspect_values(_accepted_facts(spark, folder), k)
+
+
 def write_clustered_trade(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse_plan.write_clustered_trade(spark, _trade(spark, folder), _target(spark, "clustered_trade"))
 
