@@ -84,6 +84,7 @@ CASES = {
     "request_year_range": search_sql.REQUEST_YEAR_RANGE_SQL,
     "complete_requests": search_sql.COMPLETE_REQUESTS_SQL,
     "search_batch": search_sql.SEARCH_BATCH_SQL,
+    "search_stored_warehouse": search_sql.SEARCH_STORED_WAREHOUSE_SQL,
     "search_batch_json": search_sql.SEARCH_BATCH_JSON_SQL,
     "stream_search_requests": search_sql.SEARCH_BATCH_SQL,
 }

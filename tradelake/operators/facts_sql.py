@@ -108,8 +108,8 @@ _MISSING = " OR ".join(
     for c in ("icode", "rcode", "pcode", "procode", "year", "frequency", "unitcode", "unit", "tradevalue")
 )
 
+# What a load keeps: complete rows whose key no other row has.
+LOADED_ONLY = f"NOT ({_MISSING}) AND count(*) OVER (PARTITION BY icode, rcode, pcode, procode, year) = 1"
+
 # Loaded facts of a load that sets aside incomplete and conflicting rows.
-LOAD_WAREHOUSE_QUARANTINE_SQL = _facts_body(
-    "SELECT * FROM trade",
-    qualify=f"NOT ({_MISSING}) AND count(*) OVER (PARTITION BY icode, rcode, pcode, procode, year) = 1",
-)
+LOAD_WAREHOUSE_QUARANTINE_SQL = _facts_body("SELECT * FROM trade", qualify=LOADED_ONLY)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from tradelake.functions.expressions import UNICODE_WHITE_SPACE
 from tradelake.operators.dimensions_sql import DIM_CTES
-from tradelake.operators.facts_sql import _facts_body
+from tradelake.operators.facts_sql import LOADED_ONLY, _facts_body
 
 _WS = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in UNICODE_WHITE_SPACE) + "]"
 
@@ -111,9 +111,9 @@ done AS (
 """
 
 
-def _search(select: str) -> str:
-    body = f", {DIM_CTES}, {_TOKENS}, {_MATCH}, {_WALK} {select}"
-    return _facts_body(body).replace("WITH rm AS", "WITH RECURSIVE rm AS", 1)
+def _search(select: str, walk: str = _WALK, qualify: str | None = None) -> str:
+    body = f", {DIM_CTES}, {_TOKENS}, {_MATCH}, {walk} {select}"
+    return _facts_body(body, qualify).replace("WITH rm AS", "WITH RECURSIVE rm AS", 1)
 
 
 # Tokens of every non-empty search text.
@@ -163,6 +163,9 @@ FROM done d LEFT JOIN (
 # One response per search.
 SEARCH_BATCH_SQL = _search(_ANSWER)
 
+# One response per search from the facts that a load keeps; a single year means from that year on.
+SEARCH_STORED_WAREHOUSE_SQL = _search(_ANSWER, _WALK.replace("coalesce(eyear, syear)", "coalesce(eyear, 2147483647)"), LOADED_ONLY)
+
 # One JSON response per search.
 SEARCH_BATCH_JSON_SQL = _search(
     "SELECT request_id, to_json({'num': num, 'indicator': indicator, 'reporter': reporter, 'partner': partner, "
