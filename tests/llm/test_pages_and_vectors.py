@@ -101,3 +101,35 @@ def test_neighbours_match_brute_force_and_skip_bad_vectors(spark):
         score[q] = -2
         hits += len({*np.lexsort((np.arange(700), -score))[:5].tolist()} & {*found[q]})
     assert found[0] == [300, 301, 302, 303, 304] and hits >= 0.9 * 5 * 14 and len(found) == 14
+
+
+def test_searches_skip_parts_that_hold_nothing_near(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 100)
+    rng = np.random.default_rng(5)
+    vectors = np.repeat(rng.standard_normal((40, 32)), 50, axis=0) + 0.05 * rng.standard_normal((2000, 32))
+    # The same vector under many ids lies in one part and may not crowd out others.
+    vectors[::3] = vectors[0]
+    df = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, part string")
+    asked = F.expr("vec_id % 20 = 0")
+    parts = neighbours.fit_parts(df, "vec_id", "embedding")
+    index = neighbours.build_index(df, "vec_id", "embedding", parts, 6)
+    near = neighbours.search(neighbours.pack_queries(neighbours.deal_rows(df.where(asked), "vec_id", "embedding", parts, None)), index, 5, 0.97)
+    elsewhere = neighbours.open_parts(neighbours.worst_found(near, 5), neighbours.part_bounds(index), 0.97)
+    visits = sum(len(r.ids) // 8 for r in elsewhere.collect())
+    assert 2**parts.depth >= 16 and visits < 0.5 * 100 * (2**parts.depth - 1)
+    found = {}
+    for r in neighbours.nearest(df, asked).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    hits = 0
+    for q in range(0, 2000, 20):
+        score = np.round(units @ units[q], 12)
+        score[q] = -2
+        hits += len({*np.lexsort((np.arange(2000), -score))[:5].tolist()} & {*found[q]})
+    assert len(found) == 100 and hits >= 0.9 * 5 * 100
+
+
+def test_searches_of_empty_tables_and_single_vectors(spark):
+    df = spark.createDataFrame([(0, [1.0, 2.0])], "vec_id long, embedding array<double>")
+    assert neighbours.nearest(df, F.expr("vec_id >= 0")).count() == 0
+    assert neighbours.nearest(df.where("vec_id > 0"), F.expr("vec_id >= 0")).count() == 0

@@ -8,8 +8,10 @@ to the query and verifies their vectors exactly. It stops when a vector nearer
 than the worst one found would, with the wanted probability, have been met
 already.
 
-The queries meet every block once, many at a time, so work is the number of
-queries times what the stopping test lets through.
+The vectors are dealt over the cluster by a kd-tree of the same projections,
+fitted on a bounded sample, so that a part holds vectors that lie near each
+other. A query first searches the part that it falls into. What it finds there
+closes, by the same test, most of the other parts; only those left open are searched.
 """
 
 from __future__ import annotations
@@ -28,9 +30,12 @@ from tradelake.llm.stored import stored
 
 DIRECTIONS = 8  # even, so that the chi-square distribution has a closed form
 LEAF = 64
-BLOCK_ROWS = 16384
+BLOCK_ROWS = 4096
 QUERY_ROWS = 512
-BLOCK_SCHEMA = "block long, dim int, ids binary, vectors binary, lows binary, highs binary"
+SAMPLE_ROWS = 65536  # rows that the tree of parts is fitted on; every row is indexed
+SAMPLE_LEAF = 16  # fewest sampled rows to a part
+PACKED = "part int, dim int, ids binary, vectors binary"
+ASKED = PACKED + ", worst binary"
 
 
 def chi_square(x: np.ndarray, degrees: int = DIRECTIONS) -> np.ndarray:
@@ -75,20 +80,86 @@ def split(points: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
     return split(points, rows[order[:middle]]) + (split(points, rows[order[middle:]]) if middle < len(rows) else [])
 
 
-def index_rows(ids: np.ndarray, vectors: np.ndarray, copies: int) -> tuple[bytes, ...]:
-    """One block: ids and vectors leaf by leaf, padded with id -1, and the leaves' bounds.
+class Parts:
+    """A kd-tree of ``2 ** depth`` parts, each cut at a median of the sampled points."""
 
-    Of equal vectors the ``copies`` smallest ids are kept: no search can return more.
-    """
+    def __init__(self, points: np.ndarray, depth: int):
+        self.depth = depth
+        self.axes, self.cuts = np.zeros(2**depth, np.int64), np.zeros(2**depth)
+        for level in range(depth):
+            node = self.find(points, level)
+            for here in range(2**level):
+                mine = points[node == here]
+                if len(mine):
+                    axis = int(np.argmax(mine.max(axis=0) - mine.min(axis=0)))
+                    self.axes[2**level + here], self.cuts[2**level + here] = axis, np.median(mine[:, axis])
+
+    def find(self, points: np.ndarray, depth: int | None = None) -> np.ndarray:
+        """The part that each point falls into."""
+        node = np.ones(len(points), np.int64)
+        for _ in range(self.depth if depth is None else depth):
+            node = 2 * node + (points[np.arange(len(points)), self.axes[node]] > self.cuts[node])
+        return node - 2 ** (self.depth if depth is None else depth)
+
+
+def unit_points(vectors: np.ndarray) -> np.ndarray:
+    return project(vectors / np.sqrt((vectors * vectors).sum(axis=1))[:, None])
+
+
+def fit_parts(table: DataFrame, key: str, vector: str) -> Parts:
+    """Parts of about ``BLOCK_ROWS`` vectors, as far as the sample can tell them apart."""
+    rows = table.where(F.col(key).isNotNull() & F.col(vector).isNotNull())
+    sample = rows.select(key, vector).orderBy(F.xxhash64(key), key).limit(SAMPLE_ROWS).toArrow()
+    points = [unit_points(vectors) for batch in sample.to_batches() for _, vectors in usable(batch, key, vector)]
+    points = np.concatenate([np.zeros((0, DIRECTIONS)), *points])
+    wanted = min(rows.count() / BLOCK_ROWS, len(points) / SAMPLE_LEAF)
+    return Parts(points, max(0, int(np.ceil(np.log2(max(wanted, 1))))))
+
+
+def first_copies(ids: np.ndarray, vectors: np.ndarray, copies: int) -> np.ndarray:
+    """Rows to keep: of equal vectors those with the ``copies`` smallest ids, as no search can return more."""
     order = np.argsort(ids, kind="stable")
-    ids, vectors = ids[order], np.ascontiguousarray(vectors[order])
-    _, same = np.unique(vectors.view([("", vectors.dtype)] * vectors.shape[1]).ravel(), return_inverse=True)
+    rows = np.ascontiguousarray(vectors[order])
+    _, same = np.unique(rows.view([("", rows.dtype)] * rows.shape[1]).ravel(), return_inverse=True)
     by_vector = np.argsort(same, kind="stable")
     group = same[by_vector]
     rank = np.arange(len(ids)) - np.searchsorted(group, group)
-    keep = by_vector[rank < copies]
+    return order[by_vector[rank < copies]]
+
+
+def packed_rows(part: int, ids: np.ndarray, vectors: np.ndarray) -> list:
+    return [part, vectors.shape[1], ids.tobytes(), vectors.tobytes()]
+
+
+def record_batch(rows: list[list], schema: str) -> pa.RecordBatch:
+    names, kinds = zip(*(field.split() for field in schema.split(", ")))
+    types = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "binary": pa.binary()}
+    columns = zip(*rows) if rows else [[]] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(c, types[k]) for c, k in zip(columns, kinds)], list(names))
+
+
+def deal_rows(table: DataFrame, key: str, vector: str, parts: Parts, copies: int | None) -> DataFrame:
+    """Packs of vectors with the part that they fall into; with ``copies``, spare copies are left out before the shuffle."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, vectors in usable(batch, key, vector):
+                if copies and len(ids):
+                    keep = first_copies(ids, vectors, copies)
+                    ids, vectors = ids[keep], vectors[keep]
+                part = parts.find(unit_points(vectors))
+                groups = [(p, np.flatnonzero(part == p)) for p in np.unique(part)]
+                packs = [(p, rows[i : i + QUERY_ROWS]) for p, rows in groups for i in range(0, len(rows), QUERY_ROWS)]
+                yield record_batch([packed_rows(int(p), ids[rows], vectors[rows]) for p, rows in packs], PACKED)
+
+    return table.select(key, vector).mapInArrow(run, PACKED)
+
+
+def index_rows(ids: np.ndarray, vectors: np.ndarray, copies: int) -> tuple[bytes, ...]:
+    """One block: ids and vectors leaf by leaf, padded with id -1, and the leaves' bounds."""
+    keep = first_copies(ids, vectors, copies)
     ids, vectors = ids[keep], vectors[keep]
-    points = project(vectors / np.sqrt((vectors * vectors).sum(axis=1))[:, None])
+    points = unit_points(vectors)
     leaves = split(points, np.arange(len(ids)))
     slots = np.full((len(leaves), LEAF), -1)
     for i, leaf in enumerate(leaves):
@@ -98,48 +169,98 @@ def index_rows(ids: np.ndarray, vectors: np.ndarray, copies: int) -> tuple[bytes
     return np.where(slots >= 0, ids[slots], -1).tobytes(), vectors[slots].tobytes(), lows.tobytes(), highs.tobytes()
 
 
-def build_index(table: DataFrame, key: str, vector: str, copies: int) -> DataFrame:
+def unpacked(row: dict, ids: str = "ids", vectors: str = "vectors") -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(row[ids], np.int64), np.frombuffer(row[vectors], np.float64).reshape(-1, row["dim"])
+
+
+def by_part(packs: DataFrame) -> DataFrame:
+    return packs.repartition("part").sortWithinPartitions("part", "dim")
+
+
+def gather(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[tuple[int, int, bool, tuple[np.ndarray, ...]]]:
+    """Join sorted packs of one part to runs of at least ``rows`` vectors: (part, dim, whether it is the part's first, arrays)."""
+    now, first, waiting = None, True, []
+    for batch in batches:
+        for row in batch.to_pylist():
+            here = row["part"], row["dim"]
+            if waiting and (now != here or sum(len(w[0]) for w in waiting) >= rows):
+                yield *now, first, tuple(map(np.concatenate, zip(*waiting)))
+                first, waiting = False, []
+            first = first or now != here
+            now = here
+            waiting.append((*unpacked(row), *([np.frombuffer(row["worst"])] if "worst" in row else [])))
+    if waiting:
+        yield *now, first, tuple(map(np.concatenate, zip(*waiting)))
+
+
+def build_index(table: DataFrame, key: str, vector: str, parts: Parts, copies: int) -> DataFrame:
+    """Blocks of the vectors of one part, with the bounds of their leaves and of the whole block."""
+    schema = PACKED + ", lows binary, highs binary, low binary, high binary, first int"
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, waiting = TaskContext.get().partitionId() << 32, {}
+        for part, dim, first, arrays in gather(batches, 2 * BLOCK_ROWS):
+            ids, vectors, lows, highs = index_rows(*arrays, copies)
+            low, high = np.frombuffer(lows).reshape(-1, DIRECTIONS).min(axis=0), np.frombuffer(highs).reshape(-1, DIRECTIONS).max(axis=0)
+            yield record_batch([[part, dim, ids, vectors, lows, highs, low.tobytes(), high.tobytes(), int(first)]], schema)
 
-        def flush(dim: int) -> pa.RecordBatch:
-            ids, vectors = (np.concatenate(x) for x in zip(*waiting.pop(dim)))
-            parts = [[block], [dim], *([x] for x in index_rows(ids, vectors, copies))]
-            kinds = [pa.int64(), pa.int32(), *[pa.binary()] * 4]
-            return pa.RecordBatch.from_arrays([pa.array(p, k) for p, k in zip(parts, kinds)], ["block", "dim", "ids", "vectors", "lows", "highs"])
+    return by_part(deal_rows(table, key, vector, parts, copies)).mapInArrow(run, schema)
 
-        for batch in batches:
-            for ids, vectors in usable(batch, key, vector):
-                if len(ids):
-                    waiting.setdefault(vectors.shape[1], []).append((ids, vectors))
-                    if sum(len(i) for i, _ in waiting[vectors.shape[1]]) >= BLOCK_ROWS:
-                        yield flush(vectors.shape[1])
-                        block += 1
-        for dim in list(waiting):
-            yield flush(dim)
-            block += 1
 
-    return table.select(key, vector).mapInArrow(run, BLOCK_SCHEMA)
+def pack_queries(packs: DataFrame) -> DataFrame:
+    """Few large packs of queries for each part; ``worst`` is the cosine to beat, -infinity where nothing is known."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, _, _, (ids, vectors, *worst) in gather(batches, QUERY_ROWS):
+            known = worst[0] if worst else np.full(len(ids), -np.inf)
+            yield record_batch([[*packed_rows(part, ids, vectors), known.tobytes()]], ASKED)
+
+    return by_part(packs).mapInArrow(run, ASKED)
+
+
+def gap_to(points: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """Squared distance of every point from every box."""
+    gap = np.maximum(0, np.maximum(lows[None] - points[:, None], points[:, None] - highs[None]))
+    return (gap * gap).sum(axis=2)
 
 
-def pack_queries(queries: DataFrame, key: str, vector: str) -> DataFrame:
+def part_bounds(index: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Parts and their bounds by number of components; the sample's size limits the number of parts."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ids, vectors in usable(batch, key, vector):
-                for i in range(0, len(ids), QUERY_ROWS):
-                    data = [pa.array([vectors.shape[1]], pa.int32()), pa.array([ids[i : i + QUERY_ROWS].tobytes()]), pa.array([vectors[i : i + QUERY_ROWS].tobytes()])]
-                    yield pa.RecordBatch.from_arrays(data, ["query_dim", "query_ids", "query_vectors"])
+        for b in batches:
+            rows = b.to_pylist()
+            yield record_batch([[r["part"], r["dim"], axis, *pair] for r in rows for axis, pair in enumerate(zip(np.frombuffer(r["low"]), np.frombuffer(r["high"])))], sides)
+
+    sides = "part int, dim int, axis int, low double, high double"
+    boxes = index.select("part", "dim", "low", "high").mapInArrow(run, sides).groupBy("part", "dim", "axis").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    found = boxes.toPandas().sort_values(["dim", "part", "axis"])
+    shape = lambda column: column.to_numpy().reshape(-1, DIRECTIONS)
+    return {int(dim): (shape(g["part"])[:, 0], shape(g["low"]), shape(g["high"])) for dim, g in found.groupby("dim")}
 
-    return queries.select(key, vector).mapInArrow(run, "query_dim int, query_ids binary, query_vectors binary")
 
+def open_parts(queries: DataFrame, bounds: dict, sure: float) -> DataFrame:
+    """Packs of queries for each other part that may still hold a nearer vector than the worst one found."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for row in b.to_pylist():
+                ids, vectors = unpacked(row)
+                worst = np.frombuffer(row["worst"], np.float64)
+                numbers, lows, highs = bounds[row["dim"]]
+                gap = gap_to(unit_points(vectors), lows, highs)
+                is_open = chi_square(gap / np.maximum(2 - 2 * worst, 1e-12)[:, None]) < sure
+                is_open &= numbers[None] != row["part"]
+                some = [(n, np.flatnonzero(is_open[:, i])) for i, n in enumerate(numbers) if is_open[:, i].any()]
+                yield record_batch([[*packed_rows(int(n), ids[q], vectors[q]), worst[q].tobytes()] for n, q in some], ASKED)
+
+    return queries.mapInArrow(run, ASKED)
 
-def search_block(query_ids, queries, ids, vectors, lows, highs, k: int, sure: float) -> tuple[np.ndarray, np.ndarray]:
-    """The k best ids (-1: none) and cosines that one block has for each query."""
+
+def search_block(query_ids, queries, ids, vectors, lows, highs, known, k: int, sure: float) -> tuple[np.ndarray, np.ndarray]:
+    """The k best ids (-1: none) and cosines that one block has for each query; ``known`` are cosines to beat."""
     n = len(queries)
     length = np.sqrt((queries * queries).sum(axis=1))
-    points = project(queries / length[:, None])
-    gap = np.maximum(0, np.maximum(lows[None] - points[:, None], points[:, None] - highs[None]))
-    bound = (gap * gap).sum(axis=2)
+    bound = gap_to(unit_points(queries), lows, highs)
     order = np.argsort(bound, axis=1)
     bound = np.take_along_axis(bound, order, axis=1)
     best_ids, best = np.full((n, k), -1), np.full((n, k), -np.inf)
@@ -147,7 +268,7 @@ def search_block(query_ids, queries, ids, vectors, lows, highs, k: int, sure: fl
     active = np.arange(n)
     for visit in range(len(ids)):
         # Squared distance of unit vectors from their cosine; nothing found yet leaves it infinite.
-        worst = np.maximum(2 - 2 * best[active, -1], 1e-12)
+        worst = np.maximum(2 - 2 * np.maximum(best[active, -1], known[active]), 1e-12)
         active = active[chi_square(bound[active, visit] / worst) < sure]
         if not len(active):
             break
@@ -161,6 +282,47 @@ def search_block(query_ids, queries, ids, vectors, lows, highs, k: int, sure: fl
     return np.where(np.isfinite(best), best_ids, -1), best
 
 
+def search(queries: DataFrame, index: DataFrame, k: int, sure: float) -> DataFrame:
+    """Search the blocks of each pack's part. One row per pack and block: the queries, and for each k ids (-1: none) and cosines."""
+    schema = PACKED + ", first int, found binary, scores binary"
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for row in b.to_pylist():
+                ids, vectors = unpacked(row)
+                block_ids, block_vectors = unpacked(row, "block_ids", "block_vectors")
+                leaves = block_ids.reshape(-1, LEAF), block_vectors.reshape(-1, LEAF, row["dim"])
+                sides = (np.frombuffer(row[name], np.float64).reshape(-1, DIRECTIONS) for name in ("lows", "highs"))
+                found, scores = search_block(ids, vectors, *leaves, *sides, np.frombuffer(row["worst"], np.float64), k, sure)
+                yield record_batch([[*packed_rows(row["part"], ids, vectors), row["first"], found.tobytes(), scores.tobytes()]], schema)
+
+    blocks = index.select("part", "dim", F.col("ids").alias("block_ids"), F.col("vectors").alias("block_vectors"), "lows", "highs", "first")
+    return queries.join(blocks, ["part", "dim"]).mapInArrow(run, schema)
+
+
+def worst_found(searched: DataFrame, k: int) -> DataFrame:
+    """Each query with the worst of the k cosines that its part's first block has for it; -infinity if there are fewer."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            rows = b.to_pylist()
+            yield record_batch([[r["part"], r["dim"], r["ids"], r["vectors"], np.frombuffer(r["scores"]).reshape(-1, k)[:, -1].tobytes()] for r in rows], ASKED)
+
+    return searched.where("first = 1").mapInArrow(run, ASKED)
+
+
+def matches(searched: DataFrame, k: int) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for r in b.to_pylist():
+                found, scores = np.frombuffer(r["found"], np.int64).reshape(-1, k), np.frombuffer(r["scores"]).reshape(-1, k)
+                asked, good = np.frombuffer(r["ids"], np.int64), found >= 0
+                columns = [np.repeat(asked, good.sum(axis=1)), found[good], scores[good]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
+
+    return searched.select("ids", "found", "scores").mapInArrow(run, "query_id long, vec_id long, score double")
+
+
 def nearest(
     table: DataFrame, queries: Column, key: str = "vec_id", vector: str = "embedding", k: int = 5, sure: float = 0.97
 ) -> DataFrame:
@@ -174,26 +336,11 @@ def nearest(
     non-finite components, take no part; vectors of different length are never
     compared.
     """
-    index = stored(build_index(table, key, vector, k + 1), "neighbour-index")
-    packed = pack_queries(table.where(queries), key, vector)
-    # The stated queries go to every block: first as pairs of a query pack and a block number.
-    pairs = packed.crossJoin(F.broadcast(index.select("block", F.col("dim").alias("query_dim_of")))).where("query_dim = query_dim_of")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for row in b.to_pylist():
-                dim = row["dim"]
-                read = lambda name, kind, *shape: np.frombuffer(row[name], kind).reshape(*shape)
-                asked = read("query_ids", np.int64, -1)
-                parts = read("ids", np.int64, -1, LEAF), read("vectors", np.float64, -1, LEAF, dim)
-                bounds = (read(name, np.float64, -1, DIRECTIONS) for name in ("lows", "highs"))
-                ids, scores = search_block(asked, read("query_vectors", np.float64, -1, dim), *parts, *bounds, k, sure)
-                good = ids >= 0
-                columns = [np.repeat(asked, good.sum(axis=1)), ids[good], scores[good]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
-
-    found = pairs.join(index, "block").select("dim", "ids", "vectors", "lows", "highs", "query_ids", "query_vectors")
-    found = found.mapInArrow(run, "query_id long, vec_id long, score double")
+    parts = fit_parts(table, key, vector)
+    index = stored(build_index(table, key, vector, parts, k + 1), "neighbour-index")
+    near = stored(search(pack_queries(deal_rows(table.where(queries), key, vector, parts, None)), index, k, sure), "neighbours-in-part")
+    elsewhere = open_parts(worst_found(near, k), part_bounds(index), sure)
+    found = matches(near, k).unionByName(matches(search(pack_queries(elsewhere), index, k, sure), k))
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
