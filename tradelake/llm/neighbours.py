@@ -107,12 +107,18 @@ def unit_points(vectors: np.ndarray) -> np.ndarray:
 
 
 def fit_parts(table: DataFrame, key: str, vector: str) -> Parts:
-    """Parts of about ``BLOCK_ROWS`` vectors, as far as the sample can tell them apart."""
-    rows = table.where(F.col(key).isNotNull() & F.col(vector).isNotNull())
-    sample = rows.select(key, vector).orderBy(F.xxhash64(key), key).limit(SAMPLE_ROWS).toArrow()
-    points = [unit_points(vectors) for batch in sample.to_batches() for _, vectors in usable(batch, key, vector)]
-    points = np.concatenate([np.zeros((0, DIRECTIONS)), *points])
-    wanted = min(rows.count() / BLOCK_ROWS, len(points) / SAMPLE_LEAF)
+    """Parts of about ``BLOCK_ROWS`` vectors, as far as the sample can tell them apart. Only projected points leave the tasks."""
+    schema = "id long, point binary"
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, vectors in usable(batch, key, vector):
+                yield record_batch([[i, p.tobytes()] for i, p in zip(ids, unit_points(vectors))], schema)
+
+    rows = table.select(key, vector).mapInArrow(run, schema)
+    sample = rows.orderBy(F.xxhash64("id"), "id", "point").limit(SAMPLE_ROWS).collect()
+    points = np.frombuffer(b"".join(bytes(r.point) for r in sample)).reshape(-1, DIRECTIONS)
+    wanted = min(table.count() / BLOCK_ROWS, len(points) / SAMPLE_LEAF)
     return Parts(points, max(0, int(np.ceil(np.log2(max(wanted, 1))))))
 
 
