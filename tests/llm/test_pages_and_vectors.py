@@ -129,6 +129,14 @@ def test_searches_skip_parts_that_hold_nothing_near(spark, monkeypatch):
     assert len(found) == 100 and hits >= 0.9 * 5 * 100
 
 
+def test_the_tree_of_parts_is_fitted_on_a_bounded_sample(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SAMPLE_ROWS", 500)
+    df = spark.range(20000, numPartitions=20).selectExpr("id vec_id", "array(sin(id), cos(3 * id)) embedding")
+    assert 400 < neighbours.sample_rows(df, "vec_id", "embedding", 20000).count() < 600
+    assert neighbours.sample_rows(df.limit(300), "vec_id", "embedding", 300).count() == 300
+    assert neighbours.fit_parts(df, "vec_id", "embedding").depth == 3
+
+
 def test_searches_of_empty_tables_and_single_vectors(spark):
     df = spark.createDataFrame([(0, [1.0, 2.0])], "vec_id long, embedding array<double>")
     assert neighbours.nearest(df, F.expr("vec_id >= 0")).count() == 0
