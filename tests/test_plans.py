@@ -7,7 +7,7 @@ import re
 
 from tradelake.operators import facts
 from tradelake.plans import jobs, warehouse
-from tradelake.sources.tables import TRADE_SCHEMA
+from tradelake.sources.tables import TRADE_SCHEMA, read_feeds
 
 
 def plan_text(df) -> str:
@@ -49,6 +49,13 @@ def test_facts_are_shuffled_once(spark, small_folder):
     assert len(re.findall(r"Exchange \w+", plan)) == 1, plan
 
 
+def test_tasks_of_facts_follow_the_number_of_rows(spark, small_folder, monkeypatch):
+    monkeypatch.setattr(facts, "ROWS_PER_TASK", 500)
+    f = read_feeds(spark, small_folder, facts.raw_slices())
+    rows = f.merchandise.count() + facts.slice_rows(f.services, facts.rules_for("services")).count()
+    assert facts.build_trade(f.merchandise, f.services).rdd.getNumPartitions() == -(-rows // 500) > 8
+
+
 def test_year_bounds_shuffle_one_row_per_task(spark, small_folder):
     plan = plan_text(jobs.year_bounds(spark, small_folder))
     assert re.findall(r"Exchange (\w+)", plan) == ["SinglePartition"], plan

@@ -161,12 +161,20 @@ def code_rows(merchandise: DataFrame, services: DataFrame, rules=SLICE_RULES) ->
 
 
 SERIES_PREFIX = ("icode", "rcode", "pcode")
+# Rows that one task removes repeats from, sorts and measures: about 100 MB.
+ROWS_PER_TASK = 1 << 17
 
 
-def prepartition_series(sliced: DataFrame) -> DataFrame:
+def prepartition_series(sliced: DataFrame, rows: int | None = None) -> DataFrame:
     """Hash-partition on (icode, rcode, pcode), a prefix shared by both
-    windows and by the fact key, so every later window reuses it."""
-    return sliced.repartition(*SERIES_PREFIX)
+    windows and by the fact key, so every later window reuses it.
+
+    The number of partitions follows that of the rows, counted unless given.
+    Their texts repeat so much that by compressed size, as Spark would join
+    partitions, millions of rows would meet in one task.
+    """
+    rows = sliced.count() if rows is None else rows
+    return sliced.repartition(max(2, -(-rows // ROWS_PER_TASK)), *SERIES_PREFIX)
 
 
 def sliced_facts(rows: DataFrame, rules) -> DataFrame:

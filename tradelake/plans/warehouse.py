@@ -195,11 +195,11 @@ def fold_delivery(
     accepted = tagged.where("reason IS NULL").select(*base)
     rejected = tagged.where("reason IS NOT NULL").select(*facts.FACT_BASE_COLUMNS, "reason").distinct()
 
-    def measure(rows: DataFrame) -> DataFrame:
-        return facts.enrich(facts.with_slice_attributes(facts.prepartition_series(rows)), keep=("slice_class",))
+    def measure(rows: DataFrame, at_most: int) -> DataFrame:
+        return facts.enrich(facts.with_slice_attributes(facts.prepartition_series(rows, at_most)), keep=("slice_class",))
 
     if onto is None:
-        version = publish_whole(store, scratch.store(measure(accepted), "trade"), {**(others or {}), "quarantine": rejected})
+        version = publish_whole(store, scratch.store(measure(accepted, tagged.count()), "trade"), {**(others or {}), "quarantine": rejected})
     else:
         earlier = store.commit(onto)
         keys = accepted.select(*FACT_KEY)
@@ -211,7 +211,7 @@ def fold_delivery(
         before = store.read_folders([*filter(is_touched, earlier.folders["trade"])], STORED_TRADE_SCHEMA)
         kept = before.join(keys, [*FACT_KEY], "left_anti")
         flows = keys.select(*flow).distinct()
-        changed = measure(kept.join(flows, flow, "left_semi").select(*base).unionByName(accepted))
+        changed = measure(kept.join(flows, flow, "left_semi").select(*base).unionByName(accepted), before.count() + tagged.count())
         after = scratch.store(kept.join(flows, flow, "left_anti").select(*STORED_TRADE_SCHEMA.names).unionByName(changed), "trade")
         set_aside = earlier.folders.get("quarantine", [])
         tables = {
