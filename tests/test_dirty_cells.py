@@ -53,3 +53,11 @@ def test_a_row_repeats_another_only_in_all_columns(spark):
     registry = spark.createDataFrame([(7,)], "ecode long")
     report = profiling.feed_reconciliation_report(rows, rows, registry, (noted, rows)).collect()
     assert {r.measure: r.value for r in report if "repeated" in r.measure} == {"merchandise_repeated_rows": 1, "services_repeated_rows": 2}
+
+
+def test_rows_have_one_digest_only_if_all_their_texts_agree(spark):
+    # Made-up rows that would be alike if their texts were simply joined.
+    rows = [("ab", "c"), ("a", "bc"), ("", None), (None, ""), (None, None), ("-", None), ("1:a", "b"), ("a", "1:b"), ("a", "bc")]
+    table = spark.createDataFrame(rows, "`a.b` string, c string")
+    found = table.select(profiling.row_digest(table).alias("d")).collect()
+    assert len({bytes(r.d) for r in found}) == len(set(rows)) and {len(r.d) for r in found} == {16}

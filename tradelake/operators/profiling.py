@@ -8,7 +8,7 @@ or an anti-join; comparisons are exact unless a query says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.expressions import normalize_code, parse_int, with_measure
@@ -203,6 +203,13 @@ def _reconciliation_tuples(merchandise: DataFrame, services: DataFrame, icode: s
     return m.unionByName(s).distinct()
 
 
+def row_digest(raw: DataFrame) -> Column:
+    """Sixteen bytes that stand for a whole row of texts; each text is preceded by its length, and NULL differs from an empty text."""
+    texts = (F.col(f"`{c}`").cast("string") for c in raw.columns)
+    marked = (F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts)
+    return F.unhex(F.md5(F.concat(*marked)))
+
+
 def feed_reconciliation_report(
     merchandise: DataFrame,
     services: DataFrame,
@@ -254,7 +261,7 @@ def feed_reconciliation_report(
     def counted(raw: DataFrame, feed: str) -> DataFrame:
         return raw.agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(F.struct(*raw.columns)).alias("distinct_rows"),
+            F.count_distinct(row_digest(raw)).alias("distinct_rows"),
         ).select(F.lit(feed).alias("feed"), "rows", "distinct_rows")
 
     # Two global aggregates, one row each, computed in one job.
