@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 import golden
 from compare import diff, spark_rows
 from tradelake.operators import dimensions, facts, search
-from tradelake.plans import warehouse
+from tradelake.plans import jobs, warehouse
 from tradelake.sources import feeds
+from tradelake.sources import store as store_module
 from tradelake.sources.store import Store
 from tradelake.sources.tables import ECONOMIES_SCHEMA, TRADE_SCHEMA
 from tradelake.streaming import search_stream
@@ -64,6 +65,24 @@ def test_clustered_layout_round_trip(spark):
     assert "icode=ITS_MTV_AX" in splits and "icode=ITS_CS_AX6" in splits
 
 
+def written_by(folder):
+    """Numbers of the tasks that wrote the files below a folder."""
+    return {name.split("-")[1] for _, _, names in os.walk(folder) for name in names if name.startswith("part-")}
+
+
+def test_many_tasks_write_a_clustered_table(spark, small_folder, monkeypatch):
+    monkeypatch.setattr(store_module, "ROWS_PER_FILE", 200)
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    back = warehouse.write_clustered_trade(spark, jobs.build_trade(spark, small_folder), base)
+    assert len(written_by(f"{base}/versions")) > 0.8 * back.count() / 200 > 8
+
+
+def test_many_tasks_write_the_parts_of_a_table(spark, small_folder):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    parts = store_module.write_parts(8)(jobs.build_trade(spark, small_folder), f"{base}/trade")
+    assert len(written_by(base)) > len(parts) / 2 > 8
+
+
 def test_load_writes_nothing_when_a_check_fails(spark):
     m = golden.feed(spark, "merchandise")
     dup = golden.raw_row(golden.FACTS[0])
