@@ -161,7 +161,7 @@ def code_rows(merchandise: DataFrame, services: DataFrame, rules=SLICE_RULES) ->
 
 
 SERIES_PREFIX = ("icode", "rcode", "pcode")
-# Rows that one task removes repeats from, sorts and measures: about 100 MB.
+# Rows that one task removes repeats from, sorts and measures, in some 300 MB.
 ROWS_PER_TASK = 1 << 17
 
 
