@@ -83,3 +83,13 @@ def test_the_job_answers_grown_logs_and_follows_changed_feeds(spark):
     changed.write.parquet(f"{folder}/new")
     spark.read.parquet(f"{folder}/new").write.mode("overwrite").parquet(path(MERCHANDISE_FEED))
     assert values(jobs.stream_search_requests(spark, folder))[5] == [800, 900]
+
+
+def test_searches_that_wait_in_many_files_are_answered_in_one_pass(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    target, log, results = f"{root}/store", f"{root}/log", f"{root}/results"
+    warehouse.store_as_built(spark, golden.feed(spark, "merchandise"), golden.feed(spark, "services"), golden.groups(spark), target)
+    searches(spark, *range(5)).repartition(5, "request_id").write.option("maxRecordsPerFile", 1).parquet(log)
+    search_stream.start_store_stream(spark, log, searches(spark).schema, target, results, f"{root}/checkpoint").awaitTermination()
+    assert values(search_stream.read_results(spark, results)) == {i: [800, 857] for i in range(5)}
+    assert search_stream.versions_used(spark, results).count() == 1
