@@ -83,6 +83,14 @@ def test_many_tasks_write_the_parts_of_a_table(spark, small_folder):
     assert len(written_by(base)) > len(parts) / 2 > 8
 
 
+def test_many_tasks_write_one_large_part(spark, small_folder, monkeypatch):
+    monkeypatch.setattr(store_module, "ROWS_PER_FILE", 200)
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    trade = jobs.merchandise_trade(spark, small_folder).where("icode = 'ITS_MTV_AX'")
+    assert store_module.write_parts(1)(trade, f"{base}/trade") == ["part=ITS_MTV_AX-000000"]
+    assert len(written_by(base)) > 0.8 * trade.count() / 200 > 4
+
+
 def test_load_writes_nothing_when_a_check_fails(spark):
     m = golden.feed(spark, "merchandise")
     dup = golden.raw_row(golden.FACTS[0])
