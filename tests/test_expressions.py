@@ -109,3 +109,13 @@ def test_parse_int(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r["y"] for r in df.select(parse_int(F.col("t")).alias("y")).collect()]
     assert got == [2001, 2001, 7, -1, None, None, None, None, None]
+
+
+def test_common_values_run_as_machine_code(spark):
+    """The JVM compiles methods of up to 8000 bytes; longer ones run many times slower."""
+    df = spark.range(10).selectExpr("id AS v", "id + 1 AS p", "CAST(id AS STRING) AS t")
+    growth, share = rounded_ratio(F.col("v"), F.col("p"), 5, subtract=F.col("p")), rounded_ratio(F.col("v"), F.col("p"), 5)
+    for plan in (df.select(growth.alias("g"), share.alias("s")), with_measure(df, "t", "m")):
+        executed = plan._jdf.queryExecution().executedPlan()
+        code = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenString(executed)
+        assert all(int(size) < 8000 for size in re.findall(r"maxMethodCodeSize:(\d+)", code))

@@ -6,6 +6,8 @@ whole-stage code generation; none of them calls back into Python.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,16 @@ def _char_class(chars: str) -> str:
     return "[" + "".join(f"\\x{{{ord(c):x}}}" for c in chars) + "]"
 
 
+def seldom(rule: Callable[[Column], Column], value: Column) -> Column:
+    """``rule(value)`` for the branch of a CASE that few rows take.
+
+    A long rule would be compiled into the same method as the common branch,
+    which the JVM then no longer turns into machine code: all rows would be ten
+    times slower. As the function of an array of one value it stays outside.
+    """
+    return F.transform(F.array(value), rule)[0]
+
+
 def strip_chars(col: Column, chars: str) -> Column:
     """Remove leading and trailing characters of the given set."""
     cls = _char_class(chars)
@@ -114,7 +126,7 @@ def with_measure(df: DataFrame, source: str, target: str) -> DataFrame:
     text = F.col(t)
     value = F.when(
         text.rlike(_PLAIN_NUMBER), F.substring_index(text, ".", 1).try_cast("bigint")
-    ).otherwise(_exact_measure(text))
+    ).otherwise(seldom(_exact_measure, text))
     return stripped.withColumn(target, value).drop(t)
 
 
@@ -122,7 +134,7 @@ def parse_measure(col: Column) -> Column:
     """Column form of ``with_measure`` for a single expression."""
     t = F.btrim(col, F.lit(ASCII_BLANKS))
     return F.when(t.rlike(_PLAIN_NUMBER), F.substring_index(t, ".", 1).try_cast("bigint")).otherwise(
-        _exact_measure(t)
+        seldom(_exact_measure, t)
     )
 
 
@@ -158,16 +170,19 @@ def rounded_ratio(
     q = (n - n % m) / m
     fast = F.when((a < 0) != (b < 0), -q).otherwise(q) / s
 
-    # Decimal path.
-    da = num.cast("decimal(20,0)")
-    if subtract is not None:
-        da = da - subtract.cast("decimal(20,0)")
-    db = den.cast("decimal(21,0)")
-    ds = F.pow(F.lit(10), d).cast("decimal(7,0)")
-    dn = F.abs(da) * F.lit(2).cast("decimal(1,0)") * ds + F.abs(db)
-    dm = F.abs(db) * F.lit(2).cast("decimal(1,0)")
-    dq = ((dn - dn % dm) / dm).cast("decimal(38,0)")
-    slow = (F.when((da < 0) != (db < 0), -dq).otherwise(dq) / ds).cast("double")
+    def in_decimals(x: Column) -> Column:
+        da = x["num"].cast("decimal(20,0)")
+        if subtract is not None:
+            da = da - x["subtract"].cast("decimal(20,0)")
+        db = x["den"].cast("decimal(21,0)")
+        ds = F.pow(F.lit(10), x["digits"]).cast("decimal(7,0)")
+        dn = F.abs(da) * F.lit(2).cast("decimal(1,0)") * ds + F.abs(db)
+        dm = F.abs(db) * F.lit(2).cast("decimal(1,0)")
+        dq = ((dn - dn % dm) / dm).cast("decimal(38,0)")
+        return (F.when((da < 0) != (db < 0), -dq).otherwise(dq) / ds).cast("double")
+
+    terms = {"num": num, "den": den, "digits": d} | ({} if subtract is None else {"subtract": subtract})
+    slow = seldom(in_decimals, F.struct(*(term.alias(name) for name, term in terms.items())))
 
     return F.when(den != 0, F.when(small, fast).otherwise(slow))
 
