@@ -56,6 +56,17 @@ def test_tasks_of_facts_follow_the_number_of_rows(spark, small_folder, monkeypat
     assert facts.build_trade(f.merchandise, f.services).rdd.getNumPartitions() == -(-rows // 500) > 8
 
 
+def test_feeds_are_read_in_small_tasks_unless_told_otherwise(spark, small_folder):
+    size = "spark.sql.files.maxPartitionBytes"
+    session = spark.newSession()
+    assert session.conf.get(size) == "134217728b"
+    read_feeds(session, small_folder)
+    assert session.conf.get(size) == "8388608b"
+    session.conf.set(size, "64m")
+    read_feeds(session, small_folder)
+    assert session.conf.get(size) == "64m"
+
+
 def test_year_bounds_shuffle_one_row_per_task(spark, small_folder):
     plan = plan_text(jobs.year_bounds(spark, small_folder))
     assert re.findall(r"Exchange (\w+)", plan) == ["SinglePartition"], plan
