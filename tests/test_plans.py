@@ -67,6 +67,13 @@ def test_feeds_are_read_in_small_tasks_unless_told_otherwise(spark, small_folder
     assert session.conf.get(size) == "64m"
 
 
+def test_tasks_of_groupings_follow_the_number_of_rows(spark, small_folder, monkeypatch):
+    monkeypatch.setattr(facts, "NARROW_ROWS_PER_TASK", 300)
+    rows = read_feeds(spark, small_folder, facts.raw_slices()).merchandise.count()
+    for job in (jobs.mirror_trade,):
+        assert job(spark, small_folder).rdd.getNumPartitions() == -(-rows // 300) > 8, job
+
+
 def test_year_bounds_shuffle_one_row_per_task(spark, small_folder):
     plan = plan_text(jobs.year_bounds(spark, small_folder))
     assert re.findall(r"Exchange (\w+)", plan) == ["SinglePartition"], plan

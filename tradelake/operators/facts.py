@@ -163,6 +163,17 @@ def code_rows(merchandise: DataFrame, services: DataFrame, rules=SLICE_RULES) ->
 SERIES_PREFIX = ("icode", "rcode", "pcode")
 # Rows that one task removes repeats from, sorts and measures, in some 300 MB.
 ROWS_PER_TASK = 1 << 17
+# Rows of a few codes and figures that one task groups, in some 200 MB.
+NARROW_ROWS_PER_TASK = 1 << 20
+
+
+def deal_narrow(rows: DataFrame, at_most: int, *keys: str) -> DataFrame:
+    """Hash-partition narrow rows for a grouping by ``keys``; ``at_most`` is a bound on their number.
+
+    Codes and years compress so well that by compressed size, as Spark would
+    join partitions, millions of groups would meet in one task.
+    """
+    return rows.repartition(max(2, -(-at_most // NARROW_ROWS_PER_TASK)), *keys)
 
 
 def prepartition_series(sliced: DataFrame, rows: int | None = None) -> DataFrame:

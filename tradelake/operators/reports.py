@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelake.operators import facts
+
 EXPORTS = "ITS_MTV_AX"
 IMPORTS = "ITS_MTV_AM"
 WORLD = "0"
@@ -19,8 +21,9 @@ SERVICES_FLOWS = {"ITS_CS_AX5": "exports", "ITS_CS_AX6": "exports", "ITS_CS_AM5"
 SERVICES_TOTALS = ("S", "S200")
 
 
-def _group_codes(economies: DataFrame, name: str) -> DataFrame:
-    return economies.where("is_group").select(F.col("ecode").alias(name)).distinct()
+def group_codes(economies: DataFrame, name: str) -> DataFrame:
+    """Codes of groups of economies, a few hundred, which a join sends to the facts instead of shuffling those."""
+    return F.broadcast(economies.where("is_group").select(F.col("ecode").alias(name)).distinct())
 
 
 def economy_profile(trade: DataFrame, economies: DataFrame) -> DataFrame:
@@ -29,7 +32,7 @@ def economy_profile(trade: DataFrame, economies: DataFrame) -> DataFrame:
     World totals are looked up, never summed from partners. Groups of
     economies have a row but no rank, and are nobody's main partner.
     """
-    groups = _group_codes(economies, "pcode").withColumn("partner_is_group", F.lit(True))
+    groups = F.broadcast(group_codes(economies, "pcode").withColumn("partner_is_group", F.lit(True)))
     totals = trade.where((F.col("procode") == ALL_PRODUCTS) & F.col("icode").isin(EXPORTS, IMPORTS)).join(groups, "pcode", "left")
     # Complementing the value reverses its order without overflow, so the minimum is the largest value and then the lowest code.
     standing = F.struct(F.bitwise_not("tradevalue").alias("order"), "pcode")
@@ -64,12 +67,14 @@ def economy_profile(trade: DataFrame, economies: DataFrame) -> DataFrame:
     )
 
 
-def mirror_trade(trade: DataFrame, economies: DataFrame) -> DataFrame:
+def mirror_trade(trade: DataFrame, economies: DataFrame, at_most: int | None = None) -> DataFrame:
     """Exports as the exporter reports them beside the importer's figure for the same goods.
 
     A flow that only one side reports keeps its row; flows from or to groups
-    of economies are left out.
+    of economies are left out. ``at_most`` is a bound on the number of facts,
+    which are counted without it.
     """
+    at_most = trade.count() if at_most is None else at_most
     exporting = F.col("icode") == EXPORTS
     accounts = trade.where(F.col("icode").isin(EXPORTS, IMPORTS)).select(
         F.when(exporting, F.col("rcode")).otherwise(F.col("pcode")).alias("exporter"),
@@ -80,8 +85,9 @@ def mirror_trade(trade: DataFrame, economies: DataFrame) -> DataFrame:
         F.when(~exporting, F.col("tradevalue")).alias("imported"),
     )
     for side in ("exporter", "importer"):
-        accounts = accounts.join(_group_codes(economies, side), side, "left_anti")
-    flows = accounts.groupBy("exporter", "importer", "procode", "year").agg(
+        accounts = accounts.join(group_codes(economies, side), side, "left_anti")
+    key = ("exporter", "importer", "procode", "year")
+    flows = facts.deal_narrow(accounts, at_most, *key).groupBy(*key).agg(
         F.max("exported").alias("exported"), F.max("imported").alias("imported")
     )
     return flows.withColumn("gap", F.try_subtract("exported", "imported"))

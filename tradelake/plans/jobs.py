@@ -427,12 +427,17 @@ def _accepted_facts(spark: SparkSession, folder: str, feed: str | None = None) -
     return warehouse_plan.accepted(warehouse_plan.checked_facts(f.merchandise, f.services, rules))
 
 
+def _merchandise_rows(spark: SparkSession, folder: str) -> int:
+    """How many rows the merchandise facts come from; reads the columns that tell series rows alone."""
+    return read_feeds(spark, folder, facts.raw_slices(facts.rules_for("merchandise"))).merchandise.count()
+
+
 def economy_profile(spark: SparkSession, folder: str) -> DataFrame:
     return reports.economy_profile(_accepted_facts(spark, folder, "merchandise"), _dims(spark, folder)[0])
 
 
 def mirror_trade(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.mirror_trade(_accepted_facts(spark, folder, "merchandise"), _dims(spark, folder)[0])
+    return reports.mirror_trade(_accepted_facts(spark, folder, "merchandise"), _dims(spark, folder)[0], _merchandise_rows(spark, folder))
 
 
 def services_long_series(spark: SparkSession, folder: str) -> DataFrame:
