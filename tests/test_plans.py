@@ -70,7 +70,7 @@ def test_feeds_are_read_in_small_tasks_unless_told_otherwise(spark, small_folder
 def test_tasks_of_groupings_follow_the_number_of_rows(spark, small_folder, monkeypatch):
     monkeypatch.setattr(facts, "NARROW_ROWS_PER_TASK", 300)
     rows = read_feeds(spark, small_folder, facts.raw_slices()).merchandise.count()
-    for job in (jobs.mirror_trade,):
+    for job in (jobs.mirror_trade, jobs.supply_dependence):
         assert job(spark, small_folder).rdd.getNumPartitions() == -(-rows // 300) > 8, job
 
 

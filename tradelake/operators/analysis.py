@@ -12,16 +12,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelake.operators.reports import ALL_PRODUCTS, EXPORTS, IMPORTS, WORLD
+from tradelake.operators import facts
+from tradelake.operators.reports import ALL_PRODUCTS, EXPORTS, IMPORTS, WORLD, group_codes
 
 SERIES = ("icode", "rcode", "pcode", "procode")
 
 
 def _without_groups(trade: DataFrame, economies: DataFrame, *roles: str) -> DataFrame:
     """Leave out facts whose economy in one of the given roles is a group of economies."""
-    groups = economies.where("is_group").select("ecode").distinct()
     for role in roles:
-        trade = trade.join(groups.withColumnRenamed("ecode", role), role, "left_anti")
+        trade = trade.join(group_codes(economies, role), role, "left_anti")
     return trade
 
 
@@ -61,18 +61,21 @@ def comparative_advantage(trade: DataFrame, economies: DataFrame) -> DataFrame:
     )
 
 
-def supply_dependence(trade: DataFrame, economies: DataFrame) -> DataFrame:
+def supply_dependence(trade: DataFrame, economies: DataFrame, at_most: int | None = None) -> DataFrame:
     """How far an economy's imports of a product group come from few suppliers, by year.
 
     ``concentration`` is the sum of the suppliers' squared shares: 1 for a
     single supplier. Shares are of what the suppliers sold together, because
     the reported total may be missing. Of equal suppliers the lowest code is
-    the main one.
+    the main one. ``at_most`` is a bound on the number of facts, which are
+    counted without it.
     """
+    at_most = trade.count() if at_most is None else at_most
     imports = trade.where((F.col("icode") == IMPORTS) & (F.col("tradevalue") > 0) & (F.col("pcode") != F.col("rcode")))
     value = F.col("tradevalue").cast("double")
+    purchases = _without_groups(imports, economies, "pcode").select("rcode", "pcode", "procode", "year", "tradevalue")
     bought = (
-        _without_groups(imports, economies, "pcode")
+        facts.deal_narrow(purchases, at_most, "rcode", "procode", "year")
         .groupBy(F.col("rcode").alias("ecode"), "procode", "year")
         .agg(
             F.count("*").alias("suppliers"),
@@ -116,7 +119,7 @@ def suspect_values(trade: DataFrame, k: int = 10) -> DataFrame:
     years. ``above_total``: more than the total that it is a part of.
     """
     by_year = Window.partitionBy(*SERIES).orderBy("year")
-    facts = trade.select(*SERIES, "year", "tradevalue", F.lag("tradevalue").over(by_year).alias("previous"), F.lead("tradevalue").over(by_year).alias("next"), "percentage")
+    figures = trade.select(*SERIES, "year", "tradevalue", F.lag("tradevalue").over(by_year).alias("previous"), F.lead("tradevalue").over(by_year).alias("next"), "percentage")
     value, previous, later = (F.col(c).cast("decimal(20,0)") for c in ("tradevalue", "previous", "next"))
     times = F.lit(k).cast("decimal(10,0)")
     known = (previous > 0) & (later > 0)
@@ -127,7 +130,7 @@ def suspect_values(trade: DataFrame, k: int = 10) -> DataFrame:
         "above_total": F.col("percentage") > 1,
     }
     found = F.array_compact(F.array(*(F.when(applies, F.lit(name)) for name, applies in reasons.items())))
-    return facts.withColumn("reason", F.explode(found)).select(*SERIES, "year", "reason", "tradevalue", "previous", "next", "percentage")
+    return figures.withColumn("reason", F.explode(found)).select(*SERIES, "year", "reason", "tradevalue", "previous", "next", "percentage")
 
 
 def _centralities(sales: pd.DataFrame, damping: float) -> pd.DataFrame:

@@ -449,7 +449,7 @@ def comparative_advantage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def supply_dependence(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.supply_dependence(_accepted_facts(spark, folder, "merchandise"), _dims(spark, folder)[0])
+    return analysis.supply_dependence(_accepted_facts(spark, folder, "merchandise"), _dims(spark, folder)[0], _merchandise_rows(spark, folder))
 
 
 def trade_centrality(spark: SparkSession, folder: str) -> DataFrame:
