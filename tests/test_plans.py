@@ -7,7 +7,7 @@ import re
 
 from tradelake.operators import facts
 from tradelake.plans import jobs, warehouse
-from tradelake.sources.tables import TRADE_SCHEMA, read_feeds
+from tradelake.sources.tables import TRADE_SCHEMA, materialize, read_feeds
 
 
 def plan_text(df) -> str:
@@ -56,6 +56,17 @@ def test_tasks_of_facts_follow_the_number_of_rows(spark, small_folder, monkeypat
     assert facts.build_trade(f.merchandise, f.services).rdd.getNumPartitions() == -(-rows // 500) > 8
 
 
+def test_facts_of_some_series_are_those_of_the_whole_table(spark, small_folder):
+    f = read_feeds(spark, small_folder, facts.raw_slices())
+    key = ["icode", "rcode", "pcode", "procode"]
+    whole = materialize(facts.build_trade(f.merchandise, f.services))
+    series = materialize(whole.select(*key).distinct().where("pmod(hash(icode, rcode, pcode, procode), 50) = 0"))
+    some = materialize(facts.build_trade(f.merchandise, f.services, series=series))
+    assert 0 < 4 * some.count() < whole.count()
+    got, want = (df.join(series, key, "left_semi") for df in (some, whole))
+    assert want.count() and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
 def test_feeds_are_read_in_small_tasks_unless_told_otherwise(spark, small_folder):
     size = "spark.sql.files.maxPartitionBytes"
     session = spark.newSession()
