@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import re
 
-from tradelake.operators import facts
+from tradelake.operators import facts, quality
 from tradelake.plans import jobs, warehouse
 from tradelake.sources.tables import TRADE_SCHEMA, materialize, read_feeds
 
@@ -67,6 +67,17 @@ def test_facts_of_some_series_are_those_of_the_whole_table(spark, small_folder):
     assert want.count() and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
+def test_keys_of_stored_facts_are_checked_in_tasks_of_equal_rows(spark, small_folder, monkeypatch):
+    monkeypatch.setattr(facts, "NARROW_ROWS_PER_TASK", 500)
+    w = jobs.warehouse(spark, small_folder)
+    trade = materialize(w.trade)
+    stored = quality.Warehouse(w.indicators, w.products, w.economies, trade)
+    keys = [k for k in quality.UNIQUE_KEYS if k[0] == "trade"]
+    checked = quality.check_unique(stored, keys, stored=True)
+    assert checked.rdd.getNumPartitions() == -(-trade.count() // 500) > 8
+    assert sorted(checked.collect()) == sorted(quality.check_unique(stored, keys).collect())
+
+
 def test_feeds_are_read_in_small_tasks_unless_told_otherwise(spark, small_folder):
     size = "spark.sql.files.maxPartitionBytes"
     session = spark.newSession()
