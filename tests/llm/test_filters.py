@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import base64
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import zstandard
 
@@ -85,6 +87,17 @@ def test_perplexity_judges_languages_with_short_trusted_texts_only(spark):
     assert all(got[i].kept for i in range(60)) and not got[60].kept
 
 
+def test_trigrams_are_counted_in_little_memory():
+    rows = pa.RecordBatch.from_pydict({"text": texts(8000, low=40, high=50)})
+    assert rows.nbytes > 2 << 20
+    tracemalloc.start()
+    found, times = perplexity.count_trigrams(rows, "text")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert times.sum() == sum(map(len, rows.column("text").to_pylist()))
+    assert peak - found.nbytes - times.nbytes < 45 << 20
+
+
 def test_perplexity_without_trusted_text_keeps_all(spark):
     table = docs(spark, texts(5))
     assert all(r.kept for r in perplexity.classify(table, table.where("false").select("doc_id")).collect())
